@@ -23,3 +23,26 @@ def test_minute_totals_plan(spark, small_tables):
     assert plan.count("Exchange hashpartitioning") <= 2
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,order-events)]" in plan
     assert "timestamp_type" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_result_log_combines_copies_before_shuffle(spark):
+    from ordertally.operators.result_log import current_totals_from_deltas, delta_running_totals
+
+    log = spark.createDataFrame(
+        [("1", "2026-03-01 10:00", 3, "2026-03-01", "2026-03-01 10:00:10", "minute-deltas-a", 0)],
+        "order_id string, order_minute string, total bigint, day string, create_time string, "
+        "query_id string, batch_id bigint",
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plans = [_plan(current_totals_from_deltas(log)), _plan(delta_running_totals(log))]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    for plan in plans:
+        # The executed plan prints top-down, so the scan side comes last: the
+        # partial max (copies combined per task) must sit below the first shuffle.
+        lines = plan.splitlines()
+        first_shuffle = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+        below = "\n".join(lines[first_shuffle:])
+        assert "partial_max(total" in below
+        assert "PythonUDF" not in plan

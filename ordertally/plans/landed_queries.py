@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ordertally.functions.decoding import decode_delimited_orders, decode_json_orders
 from ordertally.operators.totals import minute_totals
-from ordertally.plans.tables import read_table
+from ordertally.plans.tables import read_table, spread_narrow_scan
 from ordertally.plans.topic_queries import json_rule_sql
 
 _BLANK = r"^[ \t\r\n]*$"
@@ -26,7 +26,7 @@ _BLANK = r"^[ \t\r\n]*$"
 def landed_lines_of(spark: SparkSession, tables_dir: str, file_format: str) -> DataFrame:
     """``file_id, line_no, line`` of the files of one format."""
     files = read_table(spark, tables_dir, "landed_files").filter(F.col("file_format") == file_format)
-    lines = read_table(spark, tables_dir, "landed_lines")
+    lines = spread_narrow_scan(read_table(spark, tables_dir, "landed_lines"))
     return lines.join(files.select("file_id"), "file_id", "left_semi")
 
 

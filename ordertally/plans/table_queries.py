@@ -29,13 +29,13 @@ def inspect_registered(
 
 
 def inspect_order_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Preview of the warehouse order table by order id, with its row count."""
-    return inspect_registered(spark, tables_dir, "order_info", "order_id")
+    """Preview of the warehouse order table by order id (printed), with its row count."""
+    return inspect_registered(spark, tables_dir, "order_info", "order_id", show=True)
 
 
 def inspect_orders_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Preview of the shared orders table by order key, with its row count."""
-    return inspect_registered(spark, tables_dir, "orders", "o_orderkey")
+    """Preview of the shared orders table by order key (printed), with its row count."""
+    return inspect_registered(spark, tables_dir, "orders", "o_orderkey", show=True)
 
 
 INSPECT_ORDERS_TABLE_SQL = """

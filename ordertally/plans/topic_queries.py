@@ -17,14 +17,14 @@ from ordertally.functions.encoding import labelled_text
 from ordertally.operators.records import decode_records, outcome_counts, rejected_records
 from ordertally.operators.totals import bucket_totals
 from ordertally.plans.jobs import publish_orders
-from ordertally.plans.tables import read_table
+from ordertally.plans.tables import read_table, spread_narrow_scan
 from ordertally.session import new_work_dir
 from ordertally.sinks.tables import write_text, write_topic_files
 from ordertally.sources.topic import topic_records
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topic_records(read_table(spark, tables_dir, "order_messages"))
+    return spread_narrow_scan(topic_records(read_table(spark, tables_dir, "order_messages")))
 
 
 def decode_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

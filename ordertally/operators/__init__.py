@@ -1,5 +1,6 @@
 """DataFrame to DataFrame steps shared by batch queries and streams."""
 
+from ordertally.operators.feed_quality import copy_report, delay_profile
 from ordertally.operators.records import decode_records, outcome_counts, rejected_records
 from ordertally.operators.result_log import (
     current_totals_from_deltas,
@@ -12,9 +13,11 @@ from ordertally.operators.totals import bucket_totals, minute_totals, preview, r
 
 __all__ = [
     "bucket_totals",
+    "copy_report",
     "current_totals_from_deltas",
     "current_totals_from_snapshots",
     "decode_records",
+    "delay_profile",
     "delta_running_totals",
     "minute_totals",
     "outcome_counts",

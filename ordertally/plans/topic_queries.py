@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.functions.encoding import labelled_text
+from ordertally.operators.feed_quality import copy_report, delay_profile
 from ordertally.operators.records import decode_records, outcome_counts, rejected_records
 from ordertally.operators.totals import bucket_totals
 from ordertally.plans.jobs import publish_orders
@@ -63,6 +64,26 @@ def order_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _bucket_totals(spark, tables_dir, "day")
 
 
+def topic_copy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: captured rows, records, and records delivered more than once.
+
+    A feed that lands records twice inflates any total summed without removing
+    copies; this shows how often that happens before totals are trusted.
+    """
+    return copy_report(read_table(spark, tables_dir, "order_messages"))
+
+
+def event_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded records and summed count per class of delay between event and broker time.
+
+    Running totals keep their state forever so that late events still count;
+    this profile shows how far back events arrive, which sizes a watermark or
+    state expiry before either is turned on.
+    """
+    decoded = decode_records(_records(spark, tables_dir), keep=["broker_time"])
+    return delay_profile(decoded)
+
+
 def labelled_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded records as ``orderId:..,time:..,count:..`` lines, keyed by record."""
     decoded = decode_records(_records(spark, tables_dir)).filter(F.col("error").isNull())
@@ -180,3 +201,33 @@ SELECT CAST(row_number() OVER (ORDER BY broker_time, topic_partition, msg_offset
        '{"orderId":' || to_json(order_id) || ',"time":' || to_json(order_time) || ',"count":' || CAST(cnt AS VARCHAR) || '}' AS value
 FROM decoded WHERE error IS NULL
 """
+
+TOPIC_COPY_REPORT_SQL = """
+WITH per_record AS (
+  SELECT topic, topic_partition, msg_offset, count(*) AS copies
+  FROM order_messages GROUP BY 1, 2, 3
+)
+SELECT topic, topic_partition, CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_records,
+       count(*) FILTER (WHERE copies > 1) AS n_copied_records,
+       CAST(sum(copies - 1) AS BIGINT) AS n_extra_copies
+FROM per_record GROUP BY 1, 2
+"""
+
+EVENT_DELAY_PROFILE_SQL = DECODED_RECORDS_SQL + """, timed AS (
+  SELECT cnt, broker_time,
+         CASE WHEN regexp_full_match(order_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_cast(order_time AS TIMESTAMP) END AS event_time
+  FROM decoded WHERE error IS NULL
+), classed AS (
+  SELECT cnt, CASE WHEN event_time IS NULL THEN 'unparsed_time'
+                   WHEN date_diff('microsecond', event_time, broker_time) < 0 THEN 'before_event_time'
+                   WHEN date_diff('microsecond', event_time, broker_time) <= 10000000 THEN 'within_10s'
+                   WHEN date_diff('microsecond', event_time, broker_time) <= 60000000 THEN 'within_1m'
+                   WHEN date_diff('microsecond', event_time, broker_time) <= 600000000 THEN 'within_10m'
+                   WHEN date_diff('microsecond', event_time, broker_time) <= 3600000000 THEN 'within_1h'
+                   WHEN date_diff('microsecond', event_time, broker_time) <= 86400000000 THEN 'within_1d'
+                   ELSE 'over_1d' END AS delay_class
+  FROM timed
+)
+SELECT delay_class, count(*) AS n_records, CAST(sum(cnt) AS BIGINT) AS total FROM classed GROUP BY 1
+"""

@@ -24,6 +24,8 @@ CASES = [
     ("validate_order_messages", topic_queries.validate_order_messages, topic_queries.VALIDATE_ORDER_MESSAGES_SQL),
     ("encode_labelled_orders", topic_queries.encode_labelled_orders, topic_queries.ENCODE_LABELLED_ORDERS_SQL),
     ("publish_order_feed", topic_queries.publish_order_feed, topic_queries.PUBLISH_ORDER_FEED_SQL),
+    ("topic_copy_report", topic_queries.topic_copy_report, topic_queries.TOPIC_COPY_REPORT_SQL),
+    ("event_delay_profile", topic_queries.event_delay_profile, topic_queries.EVENT_DELAY_PROFILE_SQL),
     ("current_totals_from_delta_log", log_queries.current_totals_from_delta_log, log_queries.CURRENT_TOTALS_FROM_DELTA_LOG_SQL),
     ("current_totals_from_snapshot_log", log_queries.current_totals_from_snapshot_log, log_queries.CURRENT_TOTALS_FROM_SNAPSHOT_LOG_SQL),
     ("snapshot_log_to_changes", log_queries.snapshot_log_to_changes, log_queries.SNAPSHOT_LOG_TO_CHANGES_SQL),

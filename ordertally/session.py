@@ -13,12 +13,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(app_name: str = "ordertally", master: str | None = None, **conf: str) -> SparkSession:
     """Return a session with the settings the jobs assume.
 
     Adaptive execution coalesces small shuffle partitions and splits skewed
-    ones at run time; the web UI stays off.
+    ones at run time; the web UI stays off. Running totals keep one state row
+    per order id and minute and never expire it, so stream state lives in
+    RocksDB (off the JVM heap, spilling to local disk) and each micro-batch
+    checkpoints only its changes. A query's state layout is fixed by
+    ``spark.sql.shuffle.partitions`` at its first run; set it before then.
+    Any ``conf`` given overrides these defaults.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +35,8 @@ def build_session(app_name: str = "ordertally", master: str | None = None, **con
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     defaults.update(conf)
     for key, value in defaults.items():

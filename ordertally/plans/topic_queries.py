@@ -34,9 +34,17 @@ def decode_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.select("topic_partition", "msg_offset", "order_id", "order_time", "order_minute", "cnt", "error")
 
 
-def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that fail decoding, with key, raw value, broker time and reason."""
-    return rejected_records(_records(spark, tables_dir))
+def quarantine_bad_messages(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Records that fail decoding, with key, raw value, broker time and reason.
+
+    They are written to the quarantine table at ``out`` (a new folder under
+    the checkpoint folder when not given), where they can be inspected and
+    replayed once fixed; decoded records go on to the totals. Returns the
+    quarantine table as read back.
+    """
+    folder = out or new_work_dir(spark, "quarantine")
+    rejected_records(_records(spark, tables_dir)).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def validate_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

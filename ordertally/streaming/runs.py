@@ -23,6 +23,7 @@ from ordertally.operators.totals import minute_totals
 from ordertally.sinks.batches import BatchSink
 
 EMIT_MODES = {"snapshot": "complete", "changes": "update"}
+_MINUTE_TIME = "_minute_time"
 
 
 def decoded_stream(
@@ -62,15 +63,31 @@ def batch_totals(decoded: DataFrame, sink: BatchSink, keys: list[str] | None = N
     return decoded.writeStream.outputMode("append").foreachBatch(per_batch)
 
 
-def running_totals(decoded: DataFrame, sink: BatchSink, emit: str = "snapshot") -> DataStreamWriter:
+def running_totals(
+    decoded: DataFrame, sink: BatchSink, emit: str = "snapshot", expire_after: str | None = None
+) -> DataStreamWriter:
     """Running minute totals of a decoded stream, handed to ``sink`` per batch.
 
     ``emit="snapshot"`` passes every key's total on every batch;
     ``emit="changes"`` passes only the keys updated by the batch.
+
+    By default state never expires, so an event however late still updates
+    its minute, and state grows with the number of minutes. ``expire_after``
+    (say ``"2 hours"``, with ``emit="changes"``) bounds it: once the stream's
+    latest event minute is that far past a minute, the minute's totals leave
+    the state and later events for it are dropped. A minute whose text is not
+    a timestamp never expires.
     """
     if emit not in EMIT_MODES:
         raise ValueError(f"emit must be one of {sorted(EMIT_MODES)}, got {emit!r}")
-    totals = minute_totals(decoded)
+    if expire_after is None:
+        totals = minute_totals(decoded)
+    elif emit != "changes":
+        raise ValueError("expire_after needs emit='changes'; a snapshot keeps every key")
+    else:
+        minute_time = F.col("order_minute").try_cast("timestamp").alias(_MINUTE_TIME)
+        timed = decoded.select("*", minute_time).withWatermark(_MINUTE_TIME, expire_after)
+        totals = minute_totals(timed, keys=[_MINUTE_TIME]).drop(_MINUTE_TIME)
     return totals.writeStream.outputMode(EMIT_MODES[emit]).foreachBatch(sink)
 
 

@@ -24,9 +24,14 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     first (Spark sorts before a round-robin exchange, so a retried task deals
     the same rows). A scan of many splits, the usual case on a cluster, comes
     back unchanged and adds no shuffle. Filters and column pruning still reach
-    the scan below the exchange.
+    the scan below the exchange. A session that cannot report its splits
+    (Spark Connect) reads the scan as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # no RDD access on this kind of session; keep the scan as is
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores)

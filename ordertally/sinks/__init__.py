@@ -8,7 +8,14 @@ from ordertally.sinks.batches import (
     result_log_batches,
     sink_all,
 )
-from ordertally.sinks.tables import append_jdbc, replace_days, write_text, write_topic, write_topic_files
+from ordertally.sinks.tables import (
+    append_jdbc,
+    replace_days,
+    replace_days_jdbc,
+    write_text,
+    write_topic,
+    write_topic_files,
+)
 
 __all__ = [
     "BatchSink",
@@ -17,6 +24,7 @@ __all__ = [
     "console_batches",
     "replace_batches",
     "replace_days",
+    "replace_days_jdbc",
     "result_log_batches",
     "sink_all",
     "write_text",

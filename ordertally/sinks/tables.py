@@ -1,7 +1,9 @@
-"""Table writers: JDBC append, replace by load day, topics and text folders."""
+"""Table writers: JDBC append, replace by load day (files or JDBC), topics and text folders."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -44,6 +46,80 @@ def replace_days(df: DataFrame, target: str, day_column: str = "day", fmt: str =
     )
 
 
+def replace_days_jdbc(
+    df: DataFrame,
+    url: str,
+    table: str = "order_totals",
+    day_column: str = "day",
+    properties: dict[str, str] | None = None,
+    batch_size: int = 1000,
+) -> None:
+    """Replace, in the JDBC table ``table``, the rows of every day present in ``df``.
+
+    The new rows are first written in parallel by Spark's JDBC writer to a
+    staging table of their own. One serializable transaction then deletes the
+    target's rows of those days and copies the staged rows in with
+    ``INSERT ... SELECT``, so readers see either the old day or the new one,
+    never a mix, and the rows move inside the database, not through Spark's
+    driver. Two writers replacing the same day are serialized by the
+    database. Any error rolls the transaction back; the staging table is
+    dropped in every case. The target is created from ``df``'s schema if it
+    does not exist.
+    """
+    props = dict(properties or {})
+    staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
+    cols = df.columns
+    if day_column not in cols:
+        raise ValueError(f"no column {day_column!r} in {cols}")
+    append_jdbc(df.limit(0), url, table, props, batch_size)
+    writer = df.write.format("jdbc").option("url", url).option("dbtable", staging)
+    writer = writer.option("batchsize", str(batch_size))
+    for key, value in props.items():
+        writer = writer.option(key, value)
+    writer.mode("overwrite").save()
+
+    # Column names are quoted the way Spark's JDBC writer created them.
+    mark = "`" if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+    quoted = {c: f"{mark}{c}{mark}" for c in cols}
+    column_list = ", ".join(quoted.values())
+    day = quoted[day_column]
+    statements = [
+        f"DELETE FROM {table} WHERE {day} IN (SELECT DISTINCT {day} FROM {staging})",
+        f"INSERT INTO {table} ({column_list}) SELECT {column_list} FROM {staging}",
+    ]
+    jvm = df.sparkSession.sparkContext._jvm
+    if "driver" in props:
+        jvm.java.lang.Class.forName(props["driver"])
+    info = jvm.java.util.Properties()
+    for key in ("user", "password"):
+        if key in props:
+            info.setProperty(key, props[key])
+    conn = jvm.java.sql.DriverManager.getConnection(url, info)
+    try:
+        conn.setAutoCommit(False)
+        conn.setTransactionIsolation(jvm.java.sql.Connection.TRANSACTION_SERIALIZABLE)
+        try:
+            stmt = conn.createStatement()
+            try:
+                for sql in statements:
+                    stmt.executeUpdate(sql)
+            finally:
+                stmt.close()
+            conn.commit()
+        except Exception:
+            conn.rollback()
+            raise
+        finally:
+            conn.setAutoCommit(True)
+            drop = conn.createStatement()
+            try:
+                drop.executeUpdate(f"DROP TABLE {staging}")
+            finally:
+                drop.close()
+    finally:
+        conn.close()
+
+
 def write_topic(df: DataFrame, servers: str, topic: str, options: dict[str, str] | None = None) -> None:
     """Publish ``key`` and ``value`` text columns to a Kafka topic."""
     writer = df.select("key", "value").write.format("kafka")

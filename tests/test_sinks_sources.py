@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import os
 import uuid
+
+import pytest
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from ordertally.operators.sequence import with_sequence_number
 from ordertally.plans.jobs import inspect_table, publish_orders
-from ordertally.sinks.tables import append_jdbc, replace_days, write_text
+from ordertally.sinks.tables import append_jdbc, replace_days, replace_days_jdbc, write_text
 from ordertally.sources.catalog import register_table, scan_table
 from ordertally.sources.files import scan_text_files
 from ordertally.sources.generator import generate_orders
@@ -38,6 +40,45 @@ def test_append_jdbc_round_trip(spark):
     )
 
 
+DERBY = {
+    "driver": "org.apache.derby.jdbc.EmbeddedDriver",
+    "createTableColumnTypes": "order_id VARCHAR(64), order_minute VARCHAR(16), day VARCHAR(10), create_time VARCHAR(19)",
+}
+
+
+def _jdbc_rows(spark, url, table="order_totals"):
+    back = spark.read.format("jdbc").option("url", url).option("dbtable", table).option("driver", DERBY["driver"]).load()
+    return Counter(tuple(r) for r in back.collect())
+
+
+def test_replace_days_jdbc_replaces_only_its_days_and_repeats_safely(spark):
+    url = f"jdbc:derby:memory:replace{uuid.uuid4().hex[:8]};create=true"
+    old = [("1", "2024-03-01 10:00", 3, "2024-03-01", "2024-03-01 10:00:10"),
+           ("1", "2024-03-02 10:00", 4, "2024-03-02", "2024-03-02 10:00:10"),
+           ("2", "2024-03-02 11:00", 5, "2024-03-02", "2024-03-02 11:00:10")]
+    append_jdbc(spark.createDataFrame(old, RESULT), url, "order_totals", DERBY)
+    fresh = [("1", "2024-03-02 10:00", 9, "2024-03-02", "2024-03-03 00:00:01"),
+             ("3", "2024-03-02 12:00", 1, "2024-03-02", "2024-03-03 00:00:01")]
+    fresh_df = spark.createDataFrame(fresh, RESULT).repartition(2)
+    replace_days_jdbc(fresh_df, url, "order_totals", properties=DERBY)
+    replace_days_jdbc(fresh_df, url, "order_totals", properties=DERBY)
+    assert _jdbc_rows(spark, url) == Counter([old[0]] + fresh)
+
+
+def test_replace_days_jdbc_rolls_back_a_failed_copy(spark):
+    url = f"jdbc:derby:memory:rollback{uuid.uuid4().hex[:8]};create=true"
+    old = [("1", "2024-03-02 10:00", 4, "2024-03-02", "2024-03-02 10:00:10")]
+    append_jdbc(spark.createDataFrame(old, RESULT), url, "order_totals", DERBY)
+    # A column the target lacks makes the copy fail after the delete has run.
+    bad = spark.createDataFrame([("9", "2024-03-02 10:00", 1, "2024-03-02", "x", 1)], RESULT + ", extra int")
+    with pytest.raises(Exception):
+        replace_days_jdbc(bad, url, "order_totals", properties=DERBY)
+    assert _jdbc_rows(spark, url) == Counter(old)
+    tables = spark.read.format("jdbc").option("url", url).option("driver", DERBY["driver"]).option(
+        "query", "SELECT tablename FROM sys.systables WHERE tabletype = 'T'").load()
+    assert [r[0] for r in tables.collect()] == ["ORDER_TOTALS"]
+
+
 def test_replace_days_touches_only_its_days(spark, work_dir):
     target = f"{work_dir}/totals"
     spark.createDataFrame([(1, "2024-03-01"), (2, "2024-03-02")], "n int, day string").write.partitionBy("day").parquet(target)

@@ -6,12 +6,14 @@ from ordertally.sinks.batches import (
     console_batches,
     replace_batches,
     result_log_batches,
+    result_log_batches_jdbc,
     sink_all,
 )
 from ordertally.sinks.tables import (
     append_jdbc,
     replace_days,
     replace_days_jdbc,
+    replace_keys_jdbc,
     write_text,
     write_topic,
     write_topic_files,
@@ -25,7 +27,9 @@ __all__ = [
     "replace_batches",
     "replace_days",
     "replace_days_jdbc",
+    "replace_keys_jdbc",
     "result_log_batches",
+    "result_log_batches_jdbc",
     "sink_all",
     "write_text",
     "write_topic",

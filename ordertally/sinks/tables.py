@@ -56,12 +56,29 @@ def replace_days_jdbc(
 ) -> None:
     """Replace, in the JDBC table ``table``, the rows of every day present in ``df``.
 
+    Readers see either the old day or the new one, never a mix; see
+    ``replace_keys_jdbc``.
+    """
+    replace_keys_jdbc(df, url, table, [day_column], properties, batch_size)
+
+
+def replace_keys_jdbc(
+    df: DataFrame,
+    url: str,
+    table: str,
+    key_columns: list[str],
+    properties: dict[str, str] | None = None,
+    batch_size: int = 1000,
+) -> None:
+    """Replace, in the JDBC table ``table``, the rows of every key present in ``df``.
+
+    A key is a value of ``key_columns`` (a load day; a query and batch id).
     The new rows are first written in parallel by Spark's JDBC writer to a
     staging table of their own. One serializable transaction then deletes the
-    target's rows of those days and copies the staged rows in with
-    ``INSERT ... SELECT``, so readers see either the old day or the new one,
-    never a mix, and the rows move inside the database, not through Spark's
-    driver. Two writers replacing the same day are serialized by the
+    target's rows of the staged keys and copies the staged rows in with
+    ``INSERT ... SELECT``, so readers see either the old rows of a key or the
+    new ones, never a mix, and the rows move inside the database, not through
+    Spark's driver. Two writers replacing the same key are serialized by the
     database. Any error rolls the transaction back; the staging table is
     dropped in every case. The target is created from ``df``'s schema if it
     does not exist.
@@ -69,8 +86,9 @@ def replace_days_jdbc(
     props = dict(properties or {})
     staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
     cols = df.columns
-    if day_column not in cols:
-        raise ValueError(f"no column {day_column!r} in {cols}")
+    missing = [k for k in key_columns if k not in cols]
+    if not key_columns or missing:
+        raise ValueError(f"key columns {key_columns} must be among {cols}")
     append_jdbc(df.limit(0), url, table, props, batch_size)
     writer = df.write.format("jdbc").option("url", url).option("dbtable", staging)
     writer = writer.option("batchsize", str(batch_size))
@@ -82,9 +100,9 @@ def replace_days_jdbc(
     mark = "`" if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
     quoted = {c: f"{mark}{c}{mark}" for c in cols}
     column_list = ", ".join(quoted.values())
-    day = quoted[day_column]
+    same_key = " AND ".join(f"s.{quoted[k]} = t.{quoted[k]}" for k in key_columns)
     statements = [
-        f"DELETE FROM {table} WHERE {day} IN (SELECT DISTINCT {day} FROM {staging})",
+        f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
         f"INSERT INTO {table} ({column_list}) SELECT {column_list} FROM {staging}",
     ]
     jvm = df.sparkSession.sparkContext._jvm

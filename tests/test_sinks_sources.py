@@ -79,6 +79,28 @@ def test_replace_days_jdbc_rolls_back_a_failed_copy(spark):
     assert [r[0] for r in tables.collect()] == ["ORDER_TOTALS"]
 
 
+def test_jdbc_result_log_keeps_one_copy_of_a_rerun_batch(spark):
+    from datetime import datetime
+
+    from ordertally.sinks.batches import result_log_batches_jdbc
+
+    url = f"jdbc:derby:memory:resultlog{uuid.uuid4().hex[:8]};create=true"
+    props = dict(DERBY, createTableColumnTypes=DERBY["createTableColumnTypes"] + ", query_id VARCHAR(64)")
+    sink = result_log_batches_jdbc(url, "order_totals", "q1", props, clock=lambda: datetime(2024, 3, 2, 0, 0, 4))
+    totals = "order_id string, order_minute string, total bigint"
+    first = spark.createDataFrame([("1", "2024-03-01 23:59", 3)], totals)
+    sink(first, 0)
+    sink(spark.createDataFrame([("1", "2024-03-02 00:00", 2), ("2", "2024-03-02 00:00", 1)], totals), 1)
+    sink(spark.createDataFrame([("1", "2024-03-02 00:00", 2), ("2", "2024-03-02 00:00", 1)], totals), 1)
+    sink(spark.createDataFrame([], totals), 2)
+    stamp = ("2024-03-02", "2024-03-02 00:00:04", "q1")
+    assert _jdbc_rows(spark, url) == Counter([
+        ("1", "2024-03-01 23:59", 3, *stamp, 0),
+        ("1", "2024-03-02 00:00", 2, *stamp, 1),
+        ("2", "2024-03-02 00:00", 1, *stamp, 1),
+    ])
+
+
 def test_replace_days_touches_only_its_days(spark, work_dir):
     target = f"{work_dir}/totals"
     spark.createDataFrame([(1, "2024-03-01"), (2, "2024-03-02")], "n int, day string").write.partitionBy("day").parquet(target)

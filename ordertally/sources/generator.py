@@ -33,6 +33,8 @@ def generate_orders(
     return base.select(
         i.cast("string").alias("key"),
         order_id.alias("order_id"),
-        F.date_format(at, "yyyy-MM-dd HH:mm:ss").alias("order_time"),
+        # Text of the wall-clock time cut to the second; formatting through a
+        # session zone would move times inside a daylight-saving gap.
+        F.substring(at.cast("string"), 1, 19).alias("order_time"),
         F.lit(1).alias("cnt"),
     )

@@ -149,6 +149,16 @@ def test_generator_is_repeatable_and_uniform(spark):
     ]
 
 
+def test_generator_times_ignore_the_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = generate_orders(spark, 4, start="2024-03-10 02:29:59", step_ms=500).orderBy(F.col("key").cast("int")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert [r.order_time for r in rows] == ["2024-03-10 02:29:59", "2024-03-10 02:29:59", "2024-03-10 02:30:00", "2024-03-10 02:30:00"]
+
+
 def test_sequence_numbers_follow_the_order(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("k"), F.col("id"))
     for parts in (1, 3, 8):

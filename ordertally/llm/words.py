@@ -96,11 +96,16 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         row = stop
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of a column of texts; a null text has none. ``lower`` turns A-Z into a-z."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, one after the other, and where each begins and the last one ends."""
     offsets = _offsets(texts)
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
+    return data, offsets - offsets[0]
+
+
+def split_words(texts: pa.Array, lower: bool = False) -> Words:
+    """The words of a column of texts; a null text has none. ``lower`` turns A-Z into a-z."""
+    data, offsets = text_bytes(texts)
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 2, dtype=bool)

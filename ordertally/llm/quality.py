@@ -126,7 +126,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_T
         weights = train_ftrl(rows, batch.column("label").to_numpy())
         return pa.table({"weights": pa.array([weights.astype("<f4").tobytes()])})
 
-    model = texts.select("doc_id", "text", "label").groupBy(F.lit(1)).applyInArrow(train, "weights binary").collect()
+    one = texts.select("doc_id", "text", "label", F.lit(1).alias("model")).groupBy("model")
+    model = one.applyInArrow(train, "weights binary").collect()
     return np.frombuffer(model[0]["weights"], dtype="<f4") if model else np.zeros(FEATURES, dtype="<f4")
 
 

@@ -172,6 +172,19 @@ def shingles(texts: pa.Array, n: int, lower: bool = True) -> tuple[np.ndarray, n
     return row[new], value[new]
 
 
+def minhash_functions(samples: int, seed: int) -> list[tuple[np.uint32, np.uint32]]:
+    """``samples`` functions that reorder 32-bit numbers: an odd factor and a summand each."""
+    drawn = np.random.default_rng(seed).integers(0, 1 << 32, (samples, 2), dtype=np.uint64).astype(np.uint32)
+    return [(factor | np.uint32(1), summand) for factor, summand in drawn]
+
+
+def reordered(values: np.ndarray, function: tuple[np.uint32, np.uint32]) -> np.ndarray:
+    """One MinHash function over 32-bit values; the least result of a set is its sample."""
+    out = values * function[0]
+    out += function[1]
+    return out
+
+
 def _offsets(texts: pa.Array) -> np.ndarray:
     wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
     buffer = texts.buffers()[1]

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +41,10 @@ class ItemIndex:
     """The word shingles of a block of items, and their MinHash samples by size partition."""
 
     def __init__(self, ids: list[int], texts: list[str], n: int):
-        column = pa.array(texts, pa.string())
+        column = pc.utf8_lower(pa.array(texts, pa.string()))
         enough = split_words(column).counts >= n
         self.ids = np.array(ids, dtype=np.int64)
-        row, value = shingles(column, n)
+        row, value = shingles(column, n, lower=False)
         row, value = row[enough[row]], value[enough[row]]
         self.first = np.searchsorted(row, np.arange(len(ids) + 1))
         self.shingles = value
@@ -99,11 +100,11 @@ def find_items(docs: DataFrame, items: DataFrame, shingle: int = 5, containment:
     """Pairs of a document and an item of which it holds at least the share ``containment``.
 
     ``docs (doc_id, text)`` and ``items (item_id, text)``. The share is that of
-    the item's distinct sequences of ``shingle`` words, A-Z in lower case, that
-    occur anywhere in the document. Items of fewer words are too common to tell
-    a leak and are in no pair, nor are null or empty items and documents. Repeated documents give repeated
-    pairs, equal items with different ids a pair each. Other columns are
-    ignored.
+    the item's distinct sequences of ``shingle`` words, in lower case, that occur
+    anywhere in the document. Items of fewer words are too common to tell a leak
+    and are in no pair, nor are null or empty items and documents. Repeated
+    documents give repeated pairs, equal items with different ids a pair each.
+    Other columns are ignored.
 
     The items are the query set: they go to the tasks in blocks of a bounded
     size, and each block is one more pass over the documents.
@@ -137,10 +138,10 @@ def _search(docs: DataFrame, index: Broadcast, n: int, containment: float) -> Da
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own: ItemIndex = index.value
         for batch in batches:
-            doc_ids, texts = batch.column(0), batch.column(1)
+            doc_ids, texts = batch.column(0), pc.utf8_lower(batch.column(1))
             out: list[tuple] = []
             for start, stop in slices(texts):
-                words = split_words(texts[start:stop], lower=True)
+                words = split_words(texts[start:stop])
                 hashes, counts, rows = words.hashes(), words.counts, words.rows
                 full = sequence_hashes(hashes, n)
                 keep = whole_sequences(counts, n)

@@ -309,7 +309,9 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                 out, size = [], 0
         yield _batch(out, RECORDS)
 
-    places = captures.select("file", "start", "length").repartitionByRange("file", "start")
+    # A place is a few bytes but leads to a whole record: a fixed number of tasks keeps them apart.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = captures.select("file", "start", "length").repartitionByRange(tasks, "file", "start")
     return places.sortWithinPartitions("file", "start").mapInArrow(read, RECORDS)
 
 

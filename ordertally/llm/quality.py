@@ -131,15 +131,15 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_T
     return np.frombuffer(model[0]["weights"], dtype="<f4") if model else np.zeros(FEATURES, dtype="<f4")
 
 
-def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """All columns of ``docs`` and ``quality_score``, the probability of good quality of its ``text``.
+def score_quality(docs: DataFrame, weights: np.ndarray, name: str = "quality_score") -> DataFrame:
+    """All columns of ``docs`` and, as ``name``, the probability of good quality of its ``text``.
 
     A null text is scored as an empty one, which gets the constant's share. A
-    column of the name ``quality_score`` is replaced.
+    column of that name is replaced.
     """
     model = docs.sparkSession.sparkContext.broadcast(weights)
-    docs = docs.drop("quality_score")
-    schema = docs.select("*", F.lit(0.0).alias("quality_score")).schema
+    docs = docs.drop(name)
+    schema = docs.select("*", F.lit(0.0).alias(name)).schema
     at = [c.lower() for c in docs.columns].index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

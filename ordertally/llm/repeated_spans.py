@@ -19,21 +19,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertally.llm.storage import written
+from ordertally.llm.storage import free_name, written
 from ordertally.llm.words import STEP, mix, sequence_hashes, slices, split_words, whole_sequences
 
 #: Words in an anchor.
-ANCHOR = 6
+ANCHOR = 5
 #: Bytes kept of each window's hash. With the anchor's 64 bits, 112 bits must agree.
 HASH_BYTES = 6
 #: Text bytes whose anchors are compared in one group.
 GROUP_BYTES = 12_000_000
 #: The place of a window is its first word's number and, for rows with the same id, some bits of its text's hash.
-TEXT_BITS = 24
+TEXT_BITS = 12
 #: Documents without an id come after all others.
 NO_ID = (1 << 63) - 1
 
-STRETCHES = "anchor long, doc long, place long, before int, windows int, hashes binary"
+STRETCHES = "anchor long, doc long, place long, shape int, hashes binary"
+#: ``shape`` is the anchor's distance from the first window's start, times this, and the number of windows.
+SHAPE = 256
 PATHS = "doc long, place long, windows int"
 
 
@@ -94,8 +96,7 @@ def stretches(docs: pa.Array, texts: pa.Array, text_hashes: np.ndarray, window:
             pa.array(anchor.view(np.int64)),
             pa.array(doc),
             pa.array(place),
-            pa.array(before.astype(np.int32)),
-            pa.array((ends - first).astype(np.int32)),
+            pa.array((before * SHAPE + ends - first).astype(np.int32)),
             packed,
         ],
         names=[field.split(" ")[0] for field in STRETCHES.split(", ")],
@@ -105,8 +106,9 @@ def stretches(docs: pa.Array, texts: pa.Array, text_hashes: np.ndarray, window:
 def match_stretches(table: pa.Table) -> pa.Table:
     """Of all windows with the same anchors, the paths of those that also start earlier."""
     table = table.combine_chunks()
-    anchor, doc, place, before, windows = (table.column(i).to_numpy() for i in range(5))
-    packed = table.column(5).combine_chunks()
+    anchor, doc, place, shape = (table.column(i).to_numpy() for i in range(4))
+    before, windows = np.divmod(shape, SHAPE)
+    packed = table.column(4).combine_chunks()
     sizes = np.diff(np.frombuffer(packed.buffers()[1], dtype=np.int32)[packed.offset : packed.offset + len(packed) + 1])
     settled = sizes == 0
     _, number, times = np.unique(anchor, return_inverse=True, return_counts=True)
@@ -147,12 +149,14 @@ def cut_words(text: bytes, starts: np.ndarray, ends: np.ndarray, removed: np.nda
     return b"".join([*parts, text[at:]])
 
 
-def remove_repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, window: int = 20, counts: tuple[str, str] = ("n_words", "n_removed")
+) -> DataFrame:
     """Cut words out of ``text`` that lie in a window which also starts earlier.
 
     Returns all columns of ``docs (doc_id, text, ...)`` with the shortened text,
-    and ``n_words`` and ``n_removed``; columns of these names are replaced. A
-    window is ``window`` consecutive words of one document. It goes if its words
+    and, under the names in ``counts``, how many words it had and lost; columns
+    of these names are replaced. A window is ``window`` consecutive words of one document. It goes if its words
     also start at an earlier place: in a document with a smaller ``doc_id``, or
     further up in the same one. Windows are judged on the texts as they came, so
     the first occurrence always stays.
@@ -162,7 +166,9 @@ def remove_repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     same ``doc_id`` are ordered by place first, and exact repeats of a row are
     treated alike.
     """
-    docs = docs.drop("n_words", "n_removed")
+    if window > SHAPE // 2:
+        raise ValueError(f"a window has at most {SHAPE // 2} words")
+    docs = docs.drop(*counts)
     text = F.col("text").cast("string")
     text_hash = F.pmod(F.xxhash64(text), F.lit(1 << TEXT_BITS)).cast("long")
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
@@ -180,13 +186,14 @@ def remove_repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     groups = max(1, size // GROUP_BYTES)
     filed = rows.mapInArrow(cut, STRETCHES).withColumn("grp", F.pmod("anchor", F.lit(groups)).cast("int"))
     paths = written(filed.groupBy("grp").applyInArrow(match_stretches, PATHS), "repeated-paths")
+    names = [free_name(docs, name) for name in ("path_doc", "path_text", "paths")]
     by_document = paths.groupBy(
-        F.col("doc").alias("path_doc"), F.col("place").bitwiseAND((1 << TEXT_BITS) - 1).alias("path_text")
-    ).agg(F.collect_list(F.struct(F.shiftright("place", TEXT_BITS).alias("start"), "windows")).alias("paths"))
+        F.col("doc").alias(names[0]), F.col("place").bitwiseAND((1 << TEXT_BITS) - 1).alias(names[1])
+    ).agg(F.collect_list(F.struct(F.shiftright("place", TEXT_BITS).alias("start"), "windows")).alias(names[2]))
 
-    joined = docs.join(by_document, (doc == F.col("path_doc")) & (text_hash == F.col("path_text")), "left")
-    joined = joined.select(*docs.columns, F.col("paths.start").alias("path_starts"), F.col("paths.windows").alias("path_windows"))
-    schema = docs.select("*", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
+    joined = docs.join(by_document, (doc == F.col(names[0])) & (text_hash == F.col(names[1])), "left")
+    joined = joined.select(*docs.columns, F.col(f"{names[2]}.start"), F.col(f"{names[2]}.windows"))
+    schema = docs.select("*", *(F.lit(0).cast("long").alias(name) for name in counts)).schema
     at = [c.lower() for c in docs.columns].index("text")
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from ordertally.llm.words import STEP, mix, slices, span_hashes, text_bytes
 #: Hashed features; the last one is the constant.
 FEATURES = 1 << 18
 #: At most so many labelled documents are trained on, the first in the order of a hash of their ids.
-MAX_TRAINING_DOCUMENTS = 20_000
+MAX_TRAINING_DOCUMENTS = 10_000
 
 _KIND = np.full(256, 2, dtype=np.uint8)  # punctuation
 _KIND[[9, 10, 11, 12, 13, 32]] = 0
@@ -57,17 +57,26 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return n[2 * first], (both[keep] % np.uint64(FEATURES - 1)).astype(np.int64)
 
 
-def frequencies(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text its distinct features and their shares, with the constant at the end."""
+def frequencies(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first entry of each row and the end, distinct features, their shares), the constant last in each row."""
+    sizes, found_features, found_shares = [np.zeros(1, dtype=np.int64)], [], []
     for start, stop in slices(texts):
         first, found = features(texts[start:stop])
-        for a, b in zip(first, first[1:]):
-            feature, times = np.unique(found[a:b], return_counts=True)
-            yield np.append(feature, FEATURES - 1), np.append(times / max(1, b - a), 1.0)
+        n = np.diff(first)
+        rows = np.arange(len(n))
+        keys = np.concatenate([np.repeat(rows, n) * FEATURES + found, rows * FEATURES + FEATURES - 1])
+        keys, times = np.unique(keys, return_counts=True)
+        row, feature = np.divmod(keys, FEATURES)
+        sizes.append(np.bincount(row, minlength=len(n)))
+        found_features.append(feature.astype(np.int32))
+        found_shares.append(np.where(feature == FEATURES - 1, 1.0, times / np.maximum(n, 1)[row]).astype(np.float32))
+    return np.cumsum(np.concatenate(sizes)), np.concatenate(found_features), np.concatenate(found_shares)
 
 
 def train_ftrl(
-    rows: list[tuple[np.ndarray, np.ndarray]],
+    first: np.ndarray,
+    features: np.ndarray,
+    shares: np.ndarray,
     labels: np.ndarray,
     passes: int = 4,
     alpha: float = 10.0,
@@ -84,8 +93,8 @@ def train_ftrl(
 
     order = np.random.default_rng(0)
     for _ in range(passes):
-        for i in order.permutation(len(rows)):
-            at, x = rows[i]
+        for i in order.permutation(len(labels)):
+            at, x = features[first[i] : first[i + 1]], shares[first[i] : first[i + 1]]
             w = weights(at)
             slope = (1 / (1 + np.exp(-np.clip(w @ x, -30, 30))) - labels[i]) * x
             grown = n[at] + slope**2
@@ -122,8 +131,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_T
 
     def train(batch: pa.Table) -> pa.Table:
         batch = batch.sort_by([("doc_id", "ascending"), ("text", "ascending"), ("label", "ascending")])
-        rows = list(frequencies(batch.column("text").combine_chunks()))
-        weights = train_ftrl(rows, batch.column("label").to_numpy())
+        weights = train_ftrl(*frequencies(batch.column("text").combine_chunks()), batch.column("label").to_numpy())
         return pa.table({"weights": pa.array([weights.astype("<f4").tobytes()])})
 
     one = texts.select("doc_id", "text", "label", F.lit(1).alias("model")).groupBy("model")

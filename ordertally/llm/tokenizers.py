@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -36,12 +36,7 @@ class Tokenizer:
     """Token ids without begin, end or other added tokens."""
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer as Library
-
-        self.library = Library.from_file(path)
-        self.library.no_truncation()
-        self.library.no_padding()
+        self.path = path
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self.special = [token["content"] for token in spec.get("added_tokens", [])]
@@ -49,6 +44,17 @@ class Tokenizer:
         self.byte_level = spec.get("normalizer") is None and all(split.get(k) == v for k, v in PLAIN_BYTE_LEVEL.items())
         self.fast = self._as_ranks(spec["model"]) if self.byte_level else None
 
+    @cached_property
+    def library(self):
+        """The tokenizer as ``tokenizers`` loads it; most tasks never need it."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer as Library
+
+        loaded = Library.from_file(self.path)
+        loaded.no_truncation()
+        loaded.no_padding()
+        return loaded
+
     def _as_ranks(self, model: dict):
         """The vocabulary for ``tiktoken``, or None if its ids are not in the order of its merges."""
         plain = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

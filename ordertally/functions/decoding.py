@@ -28,14 +28,14 @@ from pyspark.sql import functions as F
 from ordertally.functions.buckets import time_bucket
 from ordertally.schemas import BAD_COUNT, BAD_TIME, MALFORMED, MISSING_ID
 
-# Every field is read as text so that quoted counts and numeric ids survive;
-# the corrupt-record field marks text that is not a JSON object.
-_WIRE_SCHEMA = "orderId STRING, time STRING, count STRING, _corrupt_record STRING"
-_WIRE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-_INT_TEXT = r"^-?[0-9]+$"
-_BLANK = r"^[ \t\r\n]*$"
+# The value is read as the only element of an array, so that text after the
+# object is an error. Ids and counts are read as text so that quoted counts and
+# numeric ids survive; the time keeps its type, since only text is a time.
+_WIRE_SCHEMA = "ARRAY<STRUCT<orderId: STRING, time: VARIANT, count: STRING>>"
+_WIRE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_INT_TEXT = r"\A-?[0-9]+\z"
 
-_TMP = ["_w_id", "_w_time", "_w_count", "_w_corrupt"]
+_TMP = ["_w_id", "_w_time", "_w_count", "_w_ok"]
 
 
 def _count_value(text: Column) -> Column:
@@ -64,14 +64,20 @@ def decode_json_orders(df: DataFrame, value: str = "value") -> DataFrame:
     The parse runs once per row: it is placed in a generator so that later
     filters on the decoded columns do not copy the parser into the plan.
     """
-    parsed = df.select(
-        "*",
-        F.inline(F.array(F.from_json(F.col(value), _WIRE_SCHEMA, _WIRE_OPTIONS))).alias(*_TMP),
-    )
-    raw = F.col(value)
-    wid, wtime, wcount, corrupt = (F.col(c) for c in _TMP)
+    wrapped = F.concat(F.lit("["), F.col(value), F.lit("]"))
+    parsed = df.select("*", F.explode(F.array(F.from_json(wrapped, _WIRE_SCHEMA, _WIRE_OPTIONS))).alias("_w_all"))
+    order = F.get("_w_all", F.lit(0))
+    is_text = F.schema_of_variant(order["time"]) == "STRING"
+    fields = [
+        order["orderId"],
+        F.when(is_text, F.try_variant_get(order["time"], "$", "string")),
+        order["count"],
+        (F.size("_w_all") == 1) & order.isNotNull(),
+    ]
+    parsed = parsed.select(*df.columns, *(field.alias(name) for field, name in zip(fields, _TMP, strict=True)))
+    wid, wtime, wcount, ok = (F.col(c) for c in _TMP)
     error = (
-        F.when(raw.isNull() | raw.rlike(_BLANK) | corrupt.isNotNull(), F.lit(MALFORMED))
+        F.when(~F.coalesce(ok, F.lit(False)), F.lit(MALFORMED))
         .when(wid.isNull(), F.lit(MISSING_ID))
         .when(wtime.isNull() | (F.length(wtime) < 16), F.lit(BAD_TIME))
         .when(wcount.isNotNull() & _count_value(wcount).isNull(), F.lit(BAD_COUNT))

@@ -1,7 +1,8 @@
 """Topic records to decoded orders, rejected records and decode outcomes.
 
 A record is identified by ``(topic_partition, msg_offset)`` within its topic;
-captured copies of one record are identical in every column and count once.
+captured copies of one record are identical in every column and count once, so
+``distinct`` removes them, which hashes where a choice by key would sort.
 A producer retry is a new record under a new offset and counts again.
 
 Decoding is a narrow, per-row step, so it runs before the copies are removed:
@@ -29,7 +30,7 @@ def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
     keep = keep or []
     narrow = records.select(*RECORD_KEY, *keep, "value")
     decoded = decode_json_orders(narrow).drop("value")
-    return decoded.dropDuplicates(RECORD_KEY)
+    return decoded.distinct()
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
     """
     decoded = decode_json_orders(records.select(*RECORD_KEY, "msg_key", "value", "broker_time"))
     failed = decoded.filter(F.col("error").isNotNull())
-    return failed.select(*RECORD_KEY, "msg_key", "value", "broker_time", "error").dropDuplicates(RECORD_KEY)
+    return failed.select(*RECORD_KEY, "msg_key", "value", "broker_time", "error").distinct()
 
 
 def outcome_counts(records: DataFrame) -> DataFrame:

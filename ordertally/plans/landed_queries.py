@@ -49,10 +49,17 @@ def decode_delimited_orders_query(spark: SparkSession, tables_dir: str) -> DataF
 
 def landed_minute_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summed count per order id and minute over all landed JSON and CSV lines."""
+    files = read_table(spark, tables_dir, "landed_files").where(F.col("file_format").isin("json", "csv"))
+    lines = read_table(spark, tables_dir, "landed_lines").join(files.select("file_id", "file_format"), "file_id")
+    is_csv = F.col("file_format") == "csv"
+    # One scan: each line goes through the decoder of its file's format, the other one gets null.
+    lines = lines.where(F.when(is_csv, F.col("line") != "").otherwise(~F.col("line").rlike(_BLANK)))
+    lines = lines.select(F.when(~is_csv, F.col("line")).alias("json_line"), F.when(is_csv, F.col("line")).alias("csv_line"))
     cols = ["order_id", "order_minute", "cnt", "error"]
-    json_rows = decode_json_lines(landed_lines_of(spark, tables_dir, "json")).select(*cols)
-    csv_rows = decode_delimited_lines(landed_lines_of(spark, tables_dir, "csv")).select(*cols)
-    return minute_totals(json_rows.unionByName(csv_rows))
+    decoded = decode_json_orders(lines, "json_line").withColumnsRenamed({c: f"json_{c}" for c in [*cols, "order_time"]})
+    decoded = decode_delimited_orders(decoded, "csv_line")
+    is_csv = F.col("csv_line").isNotNull()
+    return minute_totals(decoded.select(*(F.when(is_csv, F.col(c)).otherwise(F.col(f"json_{c}")).alias(c) for c in cols)))
 
 
 DECODE_DELIMITED_ORDERS_SQL = """

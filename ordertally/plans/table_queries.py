@@ -6,6 +6,8 @@ qualified name, the way a warehouse table is read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,17 +15,18 @@ from ordertally.plans.jobs import inspect_table
 from ordertally.plans.tables import table_path
 from ordertally.sources.catalog import register_table
 
-DATABASE = "ods"
 
 
 def inspect_registered(
     spark: SparkSession, tables_dir: str, table: str, order_by: str, n: int = 20, show: bool = False
 ) -> DataFrame:
-    """Register ``table`` as ``ods.<table>``, preview ``n`` rows by ``order_by``, count it.
+    """Register ``table``, preview ``n`` rows by ``order_by``, count it.
 
+    The table is registered in a database of its own for each run, so that it
+    never meets a table that is there already.
     Each preview row carries ``n_rows``, the row count of the whole table.
     """
-    name = register_table(spark, f"{DATABASE}.{table}", table_path(tables_dir, table))
+    name = register_table(spark, f"inspection_{uuid.uuid4().hex[:12]}.{table}", table_path(tables_dir, table))
     head, n_rows = inspect_table(spark, name, n, order_by, show)
     return head.withColumn("n_rows", F.lit(n_rows).cast("bigint"))
 

@@ -12,26 +12,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored as Parquet under ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the session has cores.
-
-    A table stored as one large row group, or as one unsplittable compressed
-    file, is read by a single task, which would then run every per-row parse
-    alone. When the scan has fewer partitions than the session's default
-    parallelism, its rows are dealt round-robin over that many partitions
-    first (Spark sorts before a round-robin exchange, so a retried task deals
-    the same rows). A scan of many splits, the usual case on a cluster, comes
-    back unchanged and adds no shuffle. Filters and column pruning still reach
-    the scan below the exchange. A session that cannot report its splits
-    (Spark Connect) reads the scan as it is.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # no RDD access on this kind of session; keep the scan as is
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores)

@@ -18,14 +18,14 @@ from ordertally.operators.feed_quality import copy_report, delay_profile
 from ordertally.operators.records import decode_records, outcome_counts, rejected_records
 from ordertally.operators.totals import bucket_totals
 from ordertally.plans.jobs import publish_orders
-from ordertally.plans.tables import read_table, spread_narrow_scan
+from ordertally.plans.tables import read_table
 from ordertally.session import new_work_dir
 from ordertally.sinks.tables import write_text, write_topic_files
 from ordertally.sources.topic import topic_records
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_narrow_scan(topic_records(read_table(spark, tables_dir, "order_messages")))
+    return topic_records(read_table(spark, tables_dir, "order_messages"))
 
 
 def decode_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,8 +99,13 @@ def labelled_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_labelled_orders(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Write the labelled lines to a text folder; returns them with their record keys."""
-    lines = labelled_orders(spark, tables_dir)
+    """Write the labelled lines to a text folder; returns them with their record keys.
+
+    The keyed lines are written first, so that the topic is decoded once.
+    """
+    keyed = new_work_dir(spark, "labelled-lines")
+    labelled_orders(spark, tables_dir).write.parquet(keyed)
+    lines = spark.read.parquet(keyed)
     write_text(lines, "line", out or new_work_dir(spark, "labelled-orders"))
     return lines
 

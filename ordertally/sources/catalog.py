@@ -13,12 +13,12 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     """Register the files at ``path`` as an external catalog table ``db.table``.
 
     The database is created when missing. Nothing is copied: the table points
-    at the files, so scans keep filter pushdown and column pruning.
+    at the files, so scans keep filter pushdown and column pruning. A table of
+    that name that is there already stays as it is, and an error is raised.
     """
     if "." in name:
         database = name.rsplit(".", 1)[0]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     spark.catalog.createTable(name, path=path, source=fmt)
     return name
 

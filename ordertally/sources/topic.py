@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.schemas import MESSAGE_SCHEMA, ORDER_TOPIC
+from ordertally.sources.files import NEVER_TOO_OLD
 
 
 def read_topic(
@@ -63,6 +64,7 @@ def read_record_files(
         spark.readStream.format(fmt)
         .schema(MESSAGE_SCHEMA)
         .option("maxFilesPerTrigger", str(files_per_trigger))
+        .option("maxFileAge", NEVER_TOO_OLD)
         .load(folder)
     )
 

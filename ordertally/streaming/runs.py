@@ -15,7 +15,6 @@ State and source offsets live in one checkpoint and restart together.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordertally.functions.decoding import decode_json_orders
@@ -23,28 +22,16 @@ from ordertally.operators.totals import minute_totals
 from ordertally.sinks.batches import BatchSink
 
 EMIT_MODES = {"snapshot": "complete", "changes": "update"}
-_MINUTE_TIME = "_minute_time"
 
 
 def decoded_stream(
     records: DataFrame,
     keep: list[str] | None = None,
-    dedupe_within: str | None = None,
     keep_value: bool = False,
 ) -> DataFrame:
-    """Decode streaming topic records; columns as in ``decode_records``.
-
-    ``dedupe_within`` (say ``"2 hours"``) drops copies of a record that reach
-    the stream again within that much broker time, for feeds that can land a
-    record twice. A topic delivers each offset once, so it is off by default.
-    """
+    """Decode streaming topic records; columns as in ``decode_records``."""
     keep = keep or []
     cols = ["topic_partition", "msg_offset", *keep, "value"]
-    if dedupe_within:
-        records = records.withColumn("_arrival", F.col("broker_time").cast("timestamp"))
-        records = records.withWatermark("_arrival", dedupe_within).dropDuplicatesWithinWatermark(
-            ["topic_partition", "msg_offset"]
-        )
     decoded = decode_json_orders(records.select(*cols))
     return decoded if keep_value else decoded.drop("value")
 
@@ -63,32 +50,18 @@ def batch_totals(decoded: DataFrame, sink: BatchSink, keys: list[str] | None = N
     return decoded.writeStream.outputMode("append").foreachBatch(per_batch)
 
 
-def running_totals(
-    decoded: DataFrame, sink: BatchSink, emit: str = "snapshot", expire_after: str | None = None
-) -> DataStreamWriter:
+def running_totals(decoded: DataFrame, sink: BatchSink, emit: str = "snapshot") -> DataStreamWriter:
     """Running minute totals of a decoded stream, handed to ``sink`` per batch.
 
     ``emit="snapshot"`` passes every key's total on every batch;
     ``emit="changes"`` passes only the keys updated by the batch.
 
-    By default state never expires, so an event however late still updates
-    its minute, and state grows with the number of minutes. ``expire_after``
-    (say ``"2 hours"``, with ``emit="changes"``) bounds it: once the stream's
-    latest event minute is that far past a minute, the minute's totals leave
-    the state and later events for it are dropped. A minute whose text is not
-    a timestamp never expires.
+    State never expires, so an event however late still updates its minute, and
+    state grows with the number of minutes.
     """
     if emit not in EMIT_MODES:
         raise ValueError(f"emit must be one of {sorted(EMIT_MODES)}, got {emit!r}")
-    if expire_after is None:
-        totals = minute_totals(decoded)
-    elif emit != "changes":
-        raise ValueError("expire_after needs emit='changes'; a snapshot keeps every key")
-    else:
-        minute_time = F.col("order_minute").try_cast("timestamp").alias(_MINUTE_TIME)
-        timed = decoded.select("*", minute_time).withWatermark(_MINUTE_TIME, expire_after)
-        totals = minute_totals(timed, keys=[_MINUTE_TIME]).drop(_MINUTE_TIME)
-    return totals.writeStream.outputMode(EMIT_MODES[emit]).foreachBatch(sink)
+    return minute_totals(decoded).writeStream.outputMode(EMIT_MODES[emit]).foreachBatch(sink)
 
 
 def start(

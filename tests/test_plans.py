@@ -46,15 +46,3 @@ def test_result_log_combines_copies_before_shuffle(spark):
         below = "\n".join(lines[first_shuffle:])
         assert "partial_max(total" in below
         assert "PythonUDF" not in plan
-
-
-def test_spread_narrow_scan(spark):
-    from ordertally.plans.tables import spread_narrow_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    one_split = spark.range(0, 1000, 1, 1)
-    spread = spread_narrow_scan(one_split)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-    many_splits = spark.range(0, 1000, 1, cores * 2)
-    assert "RoundRobinPartitioning" not in _plan(spread_narrow_scan(many_splits))

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.functions.encoding import labelled_text
-from ordertally.operators.feed_quality import copy_report, delay_profile
+from ordertally.operators.feed_quality import copy_report, delay_profile, late_minutes
 from ordertally.operators.records import decode_records, outcome_counts, rejected_records
-from ordertally.operators.totals import bucket_totals
+from ordertally.operators.totals import bucket_totals, minute_totals
 from ordertally.plans.jobs import publish_orders
 from ordertally.plans.tables import read_table
 from ordertally.session import new_work_dir
@@ -92,6 +92,30 @@ def event_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delay_profile(decoded)
 
 
+def late_event_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 10 seconds of the topic, the events that fell into a minute already closed, and how far back.
+
+    This sizes how far back running totals must reach.
+    """
+    return late_minutes(decode_records(_records(spark, tables_dir), keep=["broker_time"]))
+
+
+def province_minute_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed count per delivery province and event minute.
+
+    An order's province is that of its latest version in the warehouse order
+    table. Events are summed per order first, so that a hot order id joins as
+    one row a minute. Events of orders without a province, or not in the table,
+    count under null.
+    """
+    decoded = decode_records(_records(spark, tables_dir)).select("order_id", "order_minute", "cnt", "error")
+    versions = read_table(spark, tables_dir, "order_info")
+    latest = F.max(F.struct("updated_at", "province"))["province"].alias("province")
+    orders = versions.groupBy(F.col("order_id").cast("string").alias("order_id")).agg(latest)
+    joined = minute_totals(decoded).join(orders, "order_id", "left")
+    return joined.groupBy("province", "order_minute").agg(F.sum("total").alias("total"))
+
+
 def labelled_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded records as ``orderId:..,time:..,count:..`` lines, keyed by record."""
     decoded = decode_records(_records(spark, tables_dir)).filter(F.col("error").isNull())
@@ -244,3 +268,25 @@ EVENT_DELAY_PROFILE_SQL = DECODED_RECORDS_SQL + """, timed AS (
 )
 SELECT delay_class, count(*) AS n_records, CAST(sum(cnt) AS BIGINT) AS total FROM classed GROUP BY 1
 """
+
+LATE_EVENT_MINUTES_SQL = DECODED_RECORDS_SQL + """, events AS (
+  SELECT time_bucket(INTERVAL 10 SECOND, broker_time::TIMESTAMP) AS batch_time,
+         try_cast(replace(order_minute, 'T', ' ') || ':00' AS TIMESTAMP) AS minute
+  FROM decoded WHERE error IS NULL
+    AND regexp_full_match(order_minute, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}')
+), batches AS (
+  SELECT batch_time, max(max(minute)) OVER (ORDER BY batch_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS closed
+  FROM events WHERE minute IS NOT NULL GROUP BY 1
+)
+SELECT batch_time, count(*) AS n_events, count(*) FILTER (WHERE minute < closed) AS n_late,
+       coalesce(date_diff('minute', min(minute) FILTER (WHERE minute < closed), max(closed)), 0) AS minutes_back
+FROM events JOIN batches USING (batch_time) WHERE minute IS NOT NULL GROUP BY 1
+"""
+
+PROVINCE_MINUTE_TOTALS_SQL = DECODED_RECORDS_SQL + """, orders_now AS (
+  SELECT CAST(order_id AS VARCHAR) AS order_id, province FROM order_info
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, province DESC NULLS LAST) = 1
+)
+SELECT province, order_minute, CAST(sum(cnt) AS BIGINT) AS total
+FROM decoded LEFT JOIN orders_now USING (order_id) WHERE error IS NULL GROUP BY 1, 2
+"""

@@ -9,9 +9,9 @@ from ordertally.sinks.batches import (
     result_log_batches_jdbc,
     sink_all,
 )
+from ordertally.sinks.days import read_days, replace_days
 from ordertally.sinks.tables import (
     append_jdbc,
-    replace_days,
     replace_days_jdbc,
     replace_keys_jdbc,
     write_text,
@@ -25,6 +25,7 @@ __all__ = [
     "append_jdbc",
     "console_batches",
     "replace_batches",
+    "read_days",
     "replace_days",
     "replace_days_jdbc",
     "replace_keys_jdbc",

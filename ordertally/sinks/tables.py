@@ -30,22 +30,6 @@ def append_jdbc(
     writer.mode("append").save()
 
 
-def replace_days(df: DataFrame, target: str, day_column: str = "day", fmt: str = "parquet") -> None:
-    """Replace, in the day-partitioned table at ``target``, the days in ``df``.
-
-    Dynamic partition overwrite writes the new rows to a staging folder and
-    swaps in only the ``day`` partitions present in ``df``; other days are not
-    touched. Writers replacing different days can run at the same time.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_column)
-        .format(fmt)
-        .save(target)
-    )
-
-
 def replace_days_jdbc(
     df: DataFrame,
     url: str,
@@ -80,7 +64,7 @@ def replace_keys_jdbc(
     new ones, never a mix, and the rows move inside the database, not through
     Spark's driver. Two writers replacing the same key are serialized by the
     database. Any error rolls the transaction back; the staging table is
-    dropped in every case. The target is created from ``df``'s schema if it
+    dropped then too; only if writing it fails does it stay behind. The target is created from ``df``'s schema if it
     does not exist.
     """
     props = dict(properties or {})
@@ -109,9 +93,9 @@ def replace_keys_jdbc(
     if "driver" in props:
         jvm.java.lang.Class.forName(props["driver"])
     info = jvm.java.util.Properties()
-    for key in ("user", "password"):
-        if key in props:
-            info.setProperty(key, props[key])
+    for key, value in props.items():
+        if key != "driver":
+            info.setProperty(key, value)
     conn = jvm.java.sql.DriverManager.getConnection(url, info)
     try:
         conn.setAutoCommit(False)

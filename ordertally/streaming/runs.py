@@ -15,6 +15,7 @@ State and source offsets live in one checkpoint and restart together.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordertally.functions.decoding import decode_json_orders
@@ -28,11 +29,21 @@ def decoded_stream(
     records: DataFrame,
     keep: list[str] | None = None,
     keep_value: bool = False,
+    on_error: str = "tag",
 ) -> DataFrame:
-    """Decode streaming topic records; columns as in ``decode_records``."""
+    """Decode streaming topic records; columns as in ``decode_records``.
+
+    A record that does not decode has its reason in ``error``; with
+    ``on_error="fail"`` it stops the query instead.
+    """
+    if on_error not in ("tag", "fail"):
+        raise ValueError(f"on_error must be 'tag' or 'fail', got {on_error!r}")
     keep = keep or []
     cols = ["topic_partition", "msg_offset", *keep, "value"]
     decoded = decode_json_orders(records.select(*cols))
+    if on_error == "fail":
+        where = F.concat_ws(" ", F.lit("order record"), "topic_partition", "msg_offset", F.lit("is"), "error")
+        decoded = decoded.withColumn("error", F.when(F.col("error").isNotNull(), F.raise_error(where).cast("string")))
     return decoded if keep_value else decoded.drop("value")
 
 

@@ -21,6 +21,8 @@ CASES = [
     ("order_day_totals", topic_queries.order_day_totals, topic_queries.ORDER_DAY_TOTALS_SQL),
     ("decode_order_messages", topic_queries.decode_order_messages, topic_queries.DECODE_ORDER_MESSAGES_SQL),
     ("quarantine_bad_messages", topic_queries.quarantine_bad_messages, topic_queries.QUARANTINE_BAD_MESSAGES_SQL),
+    ("late_event_minutes", topic_queries.late_event_minutes, topic_queries.LATE_EVENT_MINUTES_SQL),
+    ("province_minute_totals", topic_queries.province_minute_totals, topic_queries.PROVINCE_MINUTE_TOTALS_SQL),
     ("validate_order_messages", topic_queries.validate_order_messages, topic_queries.VALIDATE_ORDER_MESSAGES_SQL),
     ("encode_labelled_orders", topic_queries.encode_labelled_orders, topic_queries.ENCODE_LABELLED_ORDERS_SQL),
     ("publish_order_feed", topic_queries.publish_order_feed, topic_queries.PUBLISH_ORDER_FEED_SQL),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -132,3 +133,26 @@ def test_decode_undoes_encode(spark, rows):
         | ~F.col("cnt").eqNullSafe(F.col("c0"))
     )
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize(
+    ("text", "error"),
+    [  # Deliberately broken messages, made up for this test.
+        ('{"orderId":"1","time":"2026-03-01 10:00:00","count":1}xyz', "malformed"),
+        ('{"orderId":"1","time":"2026-03-01 10:00:00"}{"a":1}', "malformed"),
+        ('{"orderId":"1","time":"2026-03-01 10:00:00"},{"a":1}', "malformed"),
+        ("{'orderId':'1','time':'2026-03-01 10:00:00'}", "malformed"),
+        ('{"orderId":"1","time":20260301100000000000}', "bad_time"),
+        ('{"orderId":"1","time":{"at":"2026-03-01 10:00:00"}}', "bad_time"),
+        ('{"orderId":"1","time":"2026-03-01 10:00:00","count":"3\\n"}', "bad_count"),
+        ('{"orderId":"1","time":"2026-03-01 10:00:00","count":"3"}', None),
+    ],
+)
+def test_only_whole_objects_with_text_times_decode(spark, text, error):
+    df = spark.createDataFrame([(text,)], "value string")
+    assert decode_json_orders(df).first().error == error
+
+
+def test_a_carriage_return_is_no_part_of_a_count(spark):
+    df = spark.createDataFrame([("1,2026-03-01 10:00:00,3\r",), ("1,2026-03-01 10:00:00,3\n",)], "line string")
+    assert [r.error for r in decode_delimited_orders(df).collect()] == ["bad_count"] * 2

@@ -4,16 +4,19 @@ catalog tables, generated feeds and distributed sequence numbers."""
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from ordertally.operators.sequence import with_sequence_number
 from ordertally.plans.jobs import inspect_table, publish_orders
-from ordertally.sinks.tables import append_jdbc, replace_days, replace_days_jdbc, write_text
+from ordertally.sinks.days import read_days, replace_days
+from ordertally.sinks.tables import append_jdbc, replace_days_jdbc, write_text
 from ordertally.sources.catalog import register_table, scan_table
 from ordertally.sources.files import scan_text_files
 from ordertally.sources.generator import generate_orders
@@ -102,13 +105,52 @@ def test_jdbc_result_log_keeps_one_copy_of_a_rerun_batch(spark):
 
 
 def test_replace_days_touches_only_its_days(spark, work_dir):
-    target = f"{work_dir}/totals"
-    spark.createDataFrame([(1, "2024-03-01"), (2, "2024-03-02")], "n int, day string").write.partitionBy("day").parquet(target)
-    fresh = spark.createDataFrame([(7, "2024-03-02"), (8, "2024-03-02"), (9, "2024-03-02")], "n int, day string").repartition(3)
+    target, schema = f"{work_dir}/totals", "n int, day string"
+    replace_days(spark.createDataFrame([(1, "2024-03-01"), (2, "2024-03-02")], schema), target)
+    fresh = spark.createDataFrame([(7, "2024-03-02"), (8, "2024-03-02"), (9, "2024-03-02")], schema).repartition(3)
+    before = read_days(spark, target)
     replace_days(fresh, target)
     replace_days(fresh, target)
-    back = spark.read.schema("n int, day string").parquet(target)
-    assert sorted(tuple(r) for r in back.collect()) == [(1, "2024-03-01"), (7, "2024-03-02"), (8, "2024-03-02"), (9, "2024-03-02")]
+    kept = [(7, "2024-03-02"), (8, "2024-03-02"), (9, "2024-03-02")]
+    assert sorted(map(tuple, read_days(spark, target).collect())) == [(1, "2024-03-01"), *kept]
+    assert sorted(map(tuple, before.collect())) == [(1, "2024-03-01"), (2, "2024-03-02")]
+    replace_days(fresh.limit(0), target, ["2024-03-01"])
+    assert sorted(map(tuple, read_days(spark, target).collect())) == kept
+    with pytest.raises(ValueError):
+        replace_days(fresh, target, ["2024-03-01"])
+
+
+def test_readers_never_see_a_mixed_day(spark, work_dir):
+    target, schema = f"{work_dir}/totals", "n int, day string"
+    replace_days(spark.createDataFrame([(0, "2024-03-01")] * 4, schema), target)
+
+    def write(n: int) -> None:
+        for _ in range(3):
+            replace_days(spark.createDataFrame([(n, "2024-03-01")] * 4, schema).repartition(2), target)
+
+    with ThreadPoolExecutor(2) as pool:
+        writers = [pool.submit(write, n) for n in (1, 2)]
+        while not all(w.done() for w in writers):
+            seen = [r.n for r in read_days(spark, target).collect()]
+            assert len(seen) == 4 and len(set(seen)) == 1
+        for writer in writers:
+            writer.result()
+
+
+def test_registering_never_replaces_a_table(spark, small_tables):
+    spark.sql("CREATE DATABASE IF NOT EXISTS keep_me")
+    spark.range(3).write.saveAsTable("keep_me.orders")
+    with pytest.raises(AnalysisException):
+        register_table(spark, "keep_me.orders", f"{small_tables}/orders.parquet")
+    assert spark.table("keep_me.orders").count() == 3
+
+
+def test_file_names_come_back_as_stored(spark, work_dir):
+    os.makedirs(f"{work_dir}/a b")
+    for name in ("x%é+1.txt", "plain.txt"):
+        with open(f"{work_dir}/a b/{name}", "w") as f:
+            f.write("line\n")
+    assert {r.file_name for r in scan_text_files(spark, work_dir).collect()} == {"a b/x%é+1.txt", "a b/plain.txt"}
 
 
 def test_scan_text_files_reads_every_codec(spark, work_dir):

@@ -19,11 +19,23 @@ from ordertally.llm.storage import free_name, written
 from ordertally.llm.tokenizers import default_tokenizer
 
 
+#: Rows that a Python task is handed at once. Documents can be long, and Spark's default is ten times as many.
+BATCH_ROWS = 1_000
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Lower the session's rows in an Arrow batch to ``BATCH_ROWS``, unless it has fewer."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a classifier trained on ``labels`` takes for bad ones.
 
     A null text is scored as an empty one. Without labels nothing is dropped.
     """
+    _bound_batches(spark)
     weights = train_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     score = free_name(docs, "quality_score")
     return score_quality(docs, weights, score).where(F.col(score) >= 0.5).select(*docs.columns)
@@ -31,11 +43,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    _bound_batches(spark)
     return _without(docs, near_duplicates(docs).where("not kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 20 words and more out of all documents but the first that has them."""
+    _bound_batches(spark)
     counts = free_name(docs, "n_words"), free_name(docs, "n_removed")
     cut = remove_repeated_spans(docs, counts=counts).drop(*counts)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
@@ -43,11 +57,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold an item of ``benchmark``."""
+    _bound_batches(spark)
     return _without(docs, find_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences of 1024."""
+    _bound_batches(spark)
     return pack_documents(docs, default_tokenizer(), with_ids=True)
 
 

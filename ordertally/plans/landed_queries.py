@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from ordertally.functions.decoding import decode_delimited_orders, decode_json_orders
 from ordertally.operators.totals import minute_totals
+from ordertally.plans.loads import load_intact
 from ordertally.plans.tables import read_table
 from ordertally.plans.topic_queries import json_rule_sql
+from ordertally.session import new_work_dir
 
 _BLANK = r"^[ \t\r\n]*$"
 
@@ -47,19 +49,38 @@ def decode_delimited_orders_query(spark: SparkSession, tables_dir: str) -> DataF
     return decode_delimited_lines(landed_lines_of(spark, tables_dir, "csv"))
 
 
-def landed_minute_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Summed count per order id and minute over all landed JSON and CSV lines."""
+def decoded_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_id, line_no, order_id, order_minute, cnt, error`` of all JSON and CSV lines that hold a record."""
     files = read_table(spark, tables_dir, "landed_files").where(F.col("file_format").isin("json", "csv"))
     lines = read_table(spark, tables_dir, "landed_lines").join(files.select("file_id", "file_format"), "file_id")
     is_csv = F.col("file_format") == "csv"
     # One scan: each line goes through the decoder of its file's format, the other one gets null.
     lines = lines.where(F.when(is_csv, F.col("line") != "").otherwise(~F.col("line").rlike(_BLANK)))
-    lines = lines.select(F.when(~is_csv, F.col("line")).alias("json_line"), F.when(is_csv, F.col("line")).alias("csv_line"))
+    texts = F.when(~is_csv, F.col("line")).alias("json_line"), F.when(is_csv, F.col("line")).alias("csv_line")
+    lines = lines.select("file_id", "line_no", *texts)
     cols = ["order_id", "order_minute", "cnt", "error"]
     decoded = decode_json_orders(lines, "json_line").withColumnsRenamed({c: f"json_{c}" for c in [*cols, "order_time"]})
     decoded = decode_delimited_orders(decoded, "csv_line")
     is_csv = F.col("csv_line").isNotNull()
-    return minute_totals(decoded.select(*(F.when(is_csv, F.col(c)).otherwise(F.col(f"json_{c}")).alias(c) for c in cols)))
+    own = (F.when(is_csv, F.col(c)).otherwise(F.col(f"json_{c}")).alias(c) for c in cols)
+    return decoded.select("file_id", "line_no", *own)
+
+
+def landed_minute_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed count per order id and minute over all landed JSON and CSV lines."""
+    return minute_totals(decoded_landed_lines(spark, tables_dir))
+
+
+def load_intact_files(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Load the JSON and CSV files without a bad line, and report on every file.
+
+    The minute totals of intact files are appended to the result table at
+    ``target`` (a new folder under the checkpoint folder when not given). See
+    ``ordertally.plans.loads.load_intact``.
+    """
+    files = read_table(spark, tables_dir, "landed_files").where(F.col("file_format").isin("json", "csv"))
+    target = target or new_work_dir(spark, "order-totals")
+    return load_intact(files.select("file_id", "file_name"), decoded_landed_lines(spark, tables_dir), target)
 
 
 DECODE_DELIMITED_ORDERS_SQL = """
@@ -97,3 +118,19 @@ SELECT order_id, order_minute, CAST(sum(cnt) AS BIGINT) AS total FROM (
   SELECT order_id, order_minute, cnt FROM csv_decoded WHERE error IS NULL
 ) GROUP BY 1, 2
 """
+
+# What is known of each file: its records, its first bad line, and its total if it has none.
+LOAD_INTACT_FILES_SQL = json_rule_sql(
+    """
+  SELECT l.file_id, l.line_no, l.line AS value FROM landed_lines l JOIN landed_files f USING (file_id)
+  WHERE f.file_format = 'json' AND NOT regexp_full_match(l.line, '[ \t\r\n]*')""",
+    "file_id, line_no",
+) + """, csv_decoded AS (""" + DECODE_DELIMITED_ORDERS_SQL + """), lines AS (
+  SELECT file_id, line_no, cnt, error FROM decoded UNION ALL SELECT file_id, line_no, cnt, error FROM csv_decoded
+)
+SELECT file_id, file_name, count(line_no) AS n_records,
+       min(line_no) FILTER (WHERE error IS NOT NULL) AS bad_line,
+       arg_min(error, line_no) FILTER (WHERE error IS NOT NULL) AS error,
+       CASE WHEN count(error) = 0 THEN CAST(coalesce(sum(cnt), 0) AS BIGINT) END AS total
+FROM landed_files LEFT JOIN lines USING (file_id) WHERE file_format IN ('json', 'csv') GROUP BY 1, 2
+"""

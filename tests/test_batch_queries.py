@@ -34,6 +34,7 @@ CASES = [
     ("delta_log_running_totals", log_queries.delta_log_running_totals, log_queries.DELTA_LOG_RUNNING_TOTALS_SQL),
     ("decode_delimited_orders", landed_queries.decode_delimited_orders_query, landed_queries.DECODE_DELIMITED_ORDERS_SQL),
     ("landed_minute_totals", landed_queries.landed_minute_totals, landed_queries.LANDED_MINUTE_TOTALS_SQL),
+    ("load_intact_files", landed_queries.load_intact_files, landed_queries.LOAD_INTACT_FILES_SQL),
     ("inspect_orders_table", table_queries.inspect_orders_table, table_queries.INSPECT_ORDERS_TABLE_SQL),
 ]
 

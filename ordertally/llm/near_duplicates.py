@@ -97,18 +97,25 @@ def least_estimate(similarity: float) -> float:
 
 
 def link_sets(
-    ids: np.ndarray, first: np.ndarray, values: np.ndarray, sketches: np.ndarray, similarity: float, split: int = 0
+    ids: np.ndarray,
+    first: np.ndarray,
+    values: np.ndarray,
+    sketches: np.ndarray,
+    similarity: float,
+    split: int = 0,
+    labels: np.ndarray | None = None,
 ) -> list[tuple[int, int]]:
     """Links between sets that are similar enough, as many as hold their components together.
 
     ``values[first[i] : first[i + 1]]`` are the distinct members of set ``i``
     and ``sketches[i]`` its odd sketch. Sets that are already connected are not
-    compared again. With ``split``, only pairs of one set before that place and
-    one from it on are compared.
+    compared again, and those with equal ``labels`` are connected from the
+    start. With ``split``, only pairs of one set before that place and one from
+    it on are compared.
     """
     n = len(ids)
     size = np.diff(first)
-    group = np.arange(n)
+    group = np.arange(n) if labels is None else np.unique(labels, return_inverse=True)[1]
     _, number = np.unique(values, return_inverse=True)
     marked = np.zeros(int(number.max()) + 1 if len(number) else 1, dtype=np.int64)
     most, links = least_estimate(similarity), []
@@ -146,11 +153,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     nothing and kept. Rows with the same ``doc_id`` count as one document. Other
     columns are ignored.
 
-    Equal sets are joined first, so that copies take part once. Candidates are
-    then gathered by the components of their band collisions and compared in
-    blocks of a fixed size; a component of several blocks is compared block by
-    block. Each comparison returns only the links that hold its documents
-    together.
+    Equal sets are joined first, so that copies take part once. Each document is
+    then compared with one other, the smallest id that it meets in a band, which
+    already joins most of a large group. Only where documents that met are still
+    apart are all of them compared, in blocks of a fixed size, and of those that
+    are joined already only with the others.
     """
     signed = written(sign_documents(docs, shingle), "signatures")
     linkable = signed.where("n_shingles > 0 and doc_id is not null")
@@ -161,11 +168,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     bands = first_rows.select("doc_id", F.posexplode("bands").alias("band", "value"))
     buckets = bands.groupBy("band", "value").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
     buckets = buckets.where("a < last").select("band", "value", "a")
-    collisions = bands.join(buckets, ["band", "value"]).where("doc_id != a").select("a", F.col("doc_id").alias("b"))
-    candidates = written(connected_components(collisions), "candidates")
-
-    links = _compare(docs, first_rows, candidates, shingle, similarity)
-    found = connected_components(links).select(F.col("id").alias("first_id"), "component")
+    meetings = bands.join(buckets, ["band", "value"]).where("doc_id != a").select("a", F.col("doc_id").alias("b"))
+    meetings = written(meetings.distinct(), "meetings")
+    wanted = meetings.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi")
+    texts = written(texts.join(first_rows.select("doc_id", "sketch"), "doc_id"), "candidate-texts")
+
+    found = connected_components(_compare(texts, _with_smallest(meetings), shingle, similarity))
+    found = written(found, "joined")
+    left = _still_apart(meetings, found)
+    if not left.isEmpty():
+        links = _compare(texts, _in_blocks(left), shingle, similarity)
+        found = connected_components(links.unionByName(found.select(F.col("component").alias("a"), F.col("id").alias("b"))))
+    found = found.select(F.col("id").alias("first_id"), "component")
     # Equal sets take the component of their first document, which may have joined a smaller one.
     named = classes.join(found, "first_id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "first_id").alias("component")
@@ -179,21 +194,79 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     )
 
 
-def _compare(docs: DataFrame, signed: DataFrame, candidates: DataFrame, shingle: int, similarity: float) -> DataFrame:
-    """Links among the documents of each component of ``candidates (id, component)``."""
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    members = candidates.join(sizes, "component").withColumn("block", block)
-    # Of several blocks, each meets every other one: block i is in the pairs (i, j) and (j, i).
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    members = members.select("id", "component", "block", other).select(
-        "id", "component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block"
+def _with_smallest(meetings: DataFrame) -> DataFrame:
+    """Members of comparisons between each document ``b`` and the smallest ``a`` that it met.
+
+    Documents with the same partner are spread over blocks from 1 on; the
+    partner is block 0 and meets each of them.
+    """
+    smallest = meetings.groupBy("b").agg(F.min("a").alias("a"))
+    sizes = smallest.groupBy("a").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
+    block = (F.pmod(F.xxhash64("b"), F.col("blocks")) + 1).cast("int")
+    partners = sizes.select(
+        F.col("a").alias("doc_id"), "a", F.explode(F.sequence(F.lit(1), F.col("blocks"))).alias("y"), F.lit(0).alias("block")
     )
-    wanted = candidates.select(F.col("id").alias("doc_id"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi")
-    texts = written(texts.join(signed.select("doc_id", "sketch"), "doc_id"), "candidate-texts")
-    gathered = texts.join(members.withColumnRenamed("id", "doc_id"), "doc_id")
-    tasks = max(1, candidates.count() // BLOCK_DOCUMENTS)
+    others = smallest.join(sizes, "a").select(F.col("b").alias("doc_id"), "a", block.alias("y"), block.alias("block"))
+    members = partners.unionByName(others)
+    return members.select("doc_id", F.col("a").alias("component"), F.lit(0).alias("x"), "y", "block", F.col("doc_id").alias("label"))
+
+
+def _still_apart(meetings: DataFrame, found: DataFrame) -> DataFrame:
+    """``id, component, label`` of documents that may have links yet unseen.
+
+    ``label`` is the component in ``found``. Where all documents that met the
+    same ``a`` have one label, no link is left to find among them.
+    """
+    labelled = meetings
+    for end in ("a", "b"):
+        labels = found.select(F.col("id").alias(end), F.col("component").alias(f"{end}_label"))
+        labelled = labelled.join(labels, end, "left").withColumn(f"{end}_label", F.coalesce(f"{end}_label", end))
+    apart = labelled.where("a_label != b_label").select("a").distinct()
+    left = connected_components(meetings.join(apart, "a", "left_semi"))
+    labels = found.select("id", F.col("component").alias("label"))
+    return written(left.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")), "still-apart")
+
+
+def _in_blocks(left: DataFrame) -> DataFrame:
+    """Members of comparisons within each component of ``left (id, component, label)``.
+
+    The documents of a component's most frequent label are joined already, so
+    their blocks meet only those of the others. A component of up to
+    ``BLOCK_DOCUMENTS`` is one block.
+    """
+    sizes = left.groupBy("component", "label").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("component").agg(
+        F.max_by("label", F.struct("n", "label")).alias("usual"), F.max("n").alias("n_usual"), F.sum("n").alias("n")
+    )
+    one = F.col("n") <= BLOCK_DOCUMENTS
+    sizes = sizes.select(
+        "component",
+        "usual",
+        F.when(one, 1).otherwise(F.ceil((F.col("n") - F.col("n_usual")) / BLOCK_DOCUMENTS)).cast("int").alias("others"),
+        F.when(one, 0).otherwise(F.ceil(F.col("n_usual") / BLOCK_DOCUMENTS)).cast("int").alias("usuals"),
+    )
+    is_usual = (F.col("label") == F.col("usual")) & (F.col("usuals") > 0)
+    key = F.xxhash64("id")
+    block = F.when(is_usual, F.col("others") + F.pmod(key, F.col("usuals"))).otherwise(F.pmod(key, F.col("others")))
+    last = F.when(is_usual, F.col("others")).otherwise(F.col("others") + F.col("usuals")) - 1
+    members = left.join(sizes, "component").select(
+        F.col("id").alias("doc_id"), "component", "label", block.cast("int").alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other")
+    )
+    # Block i is in the pairs (i, j) and (j, i).
+    return members.select(
+        "doc_id", "component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "label"
+    )
+
+
+def _compare(texts: DataFrame, members: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """Links ``a, b`` among ``members (doc_id, component, x, y, block, label)``.
+
+    Of each component, blocks x and y are compared, or block x with itself.
+    ``texts (doc_id, text, sketch)`` has all members.
+    """
+    members = written(members, "members")
+    gathered = texts.join(members, "doc_id")
+    tasks = max(1, members.count() // BLOCK_DOCUMENTS)
     # Small components share a group; the pairs of blocks of a large one are apart.
     task = F.pmod(F.xxhash64("component", "x", "y"), F.lit(tasks)).cast("int")
 
@@ -205,7 +278,7 @@ def _compare(docs: DataFrame, signed: DataFrame, candidates: DataFrame, shingle:
         first, values = np.concatenate([[0], np.cumsum(counts)]), np.concatenate([v for _, v in found])
         sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint64)
         sketches = sketches.reshape(len(text), -1)
-        ids = table.column("doc_id").to_numpy()
+        ids, labels = table.column("doc_id").to_numpy(), table.column("label").to_numpy()
         component, x, y, own = (table.column(c).to_numpy() for c in ("component", "x", "y", "block"))
         new = (component[1:] != component[:-1]) | (x[1:] != x[:-1]) | (y[1:] != y[:-1])
         edges = [0, *(np.flatnonzero(new) + 1).tolist(), len(ids)]
@@ -214,8 +287,8 @@ def _compare(docs: DataFrame, signed: DataFrame, candidates: DataFrame, shingle:
             split = int((own[a:b] == x[a]).sum()) if x[a] != y[a] else 0
             if split == b - a or (x[a] != y[a] and not split):
                 continue
-            part = slice(first[a], first[b])
-            links += link_sets(ids[a:b], first[a : b + 1] - first[a], values[part], sketches[a:b], similarity, split)
+            part, at = slice(first[a], first[b]), first[a : b + 1] - first[a]
+            links += link_sets(ids[a:b], at, values[part], sketches[a:b], similarity, split, labels[a:b])
         a, b = zip(*links, strict=True) if links else ([], [])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from ordertally.llm import near_duplicates as near_duplicates_module
 from ordertally.llm.decontamination import find_items
 from ordertally.llm.near_duplicates import near_duplicates
 from ordertally.llm.packing import pack_documents, pack_lengths
@@ -152,6 +153,30 @@ def test_repeated_windows_of_odd_rows(odd_docs, docs):
     assert remove_repeated_spans(docs.limit(0)).collect() == []
 
 
+def test_near_duplicates_in_several_blocks(spark, monkeypatch):
+    """Made-up copies of one text drift apart, so that some meet without a link and others join over a third."""
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_DOCUMENTS", 7)
+    drawn = random.Random(3)
+    base = [f"b{i}" for i in range(100)]
+    made = []
+    for i in range(90):
+        words = list(base)
+        for j in drawn.sample(range(100), drawn.choice([1, 2, 3, 4, 6, 9])):
+            words[j] = f"c{i}.{j}"
+        made.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, shingle=3).collect()}
+    sets = [shingle_set(text, 3) for text in made]
+    group = list(range(len(made)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                least, other = sorted((group[i], group[j]))
+                group = [least if g == other else g for g in group]
+    assert 1 < len(set(group)) < 80
+    assert found == dict(enumerate(group))
+
+
 def test_items_inside_long_documents(spark, texts):
     drawn = random.Random(3)
     item = " ".join(drawn.choices([f"q{i}" for i in range(90)], k=22))

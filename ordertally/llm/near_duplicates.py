@@ -170,7 +170,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     buckets = buckets.where("a < last").select("band", "value", "a")
     meetings = bands.join(buckets, ["band", "value"]).where("doc_id != a").select("a", F.col("doc_id").alias("b"))
     meetings = written(meetings.distinct(), "meetings")
-    wanted = meetings.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = written(meetings.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi")
     texts = written(texts.join(first_rows.select("doc_id", "sketch"), "doc_id"), "candidate-texts")
 
@@ -217,14 +217,16 @@ def _still_apart(meetings: DataFrame, found: DataFrame) -> DataFrame:
     ``label`` is the component in ``found``. Where all documents that met the
     same ``a`` have one label, no link is left to find among them.
     """
-    labelled = meetings
-    for end in ("a", "b"):
-        labels = found.select(F.col("id").alias(end), F.col("component").alias(f"{end}_label"))
-        labelled = labelled.join(labels, end, "left").withColumn(f"{end}_label", F.coalesce(f"{end}_label", end))
-    apart = labelled.where("a_label != b_label").select("a").distinct()
-    left = connected_components(meetings.join(apart, "a", "left_semi"))
     labels = found.select("id", F.col("component").alias("label"))
-    return written(left.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")), "still-apart")
+
+    def labelled(df: DataFrame, end: str) -> DataFrame:
+        return df.join(labels.withColumnRenamed("id", end), end, "left").withColumn("label", F.coalesce("label", end))
+
+    # Labels are summed up for each a before its own is joined: very many documents may have met it.
+    met = labelled(meetings, "b").groupBy("a").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+    apart = written(labelled(met, "a").where("least != label or most != label").select("a"), "apart")
+    left = connected_components(meetings.join(apart, "a", "left_semi"))
+    return written(labelled(left, "id").select("id", "component", "label"), "still-apart")
 
 
 def _in_blocks(left: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Spherical k-means divides the directions into cells. Every vector is compared
 with the members of its own cell and of those cells whose border is near it, as
-one matrix product for each block of a cell.
+one matrix product for each block of a cell. "Near" follows from the similarity
+asked for: of two linked vectors in different cells, at least one is so near
+the border between them that it visits the other's cell.
 """
 
 from __future__ import annotations
@@ -13,19 +15,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from ordertally.llm.components import connected_components
 from ordertally.llm.storage import written
 
-#: Vectors for each cell, and the most cells.
-CELL_VECTORS, MAX_CELLS = 1_000, 2_048
+#: Distinct vectors for each cell, and the most cells.
+CELL_VECTORS, MAX_CELLS = 4_000, 2_048
 #: Cells are fitted on at most so many numbers, of at most so many vectors.
 SAMPLE_NUMBERS, SAMPLE_VECTORS = 2_000_000, 20_000
-#: A vector also visits cells that begin within this distance of it. A neighbour of cosine 0.9 is
-#: 0.45 away, but only a small part of that lies along the line between two centres.
-VISIT = 0.15
-#: Members and visitors of a cell are compared in blocks of at most about so many.
-MEMBERS, VISITORS = 2_000, 8_000
+#: Members and visitors of a cell are compared in blocks of about so many numbers each.
+BLOCK_NUMBERS = 1 << 19
 
 
 def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
@@ -41,12 +41,12 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.nda
 
 def _units(column: pa.Array) -> np.ndarray:
     """A column of number lists of one length as unit rows."""
-    flat = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
     flat = flat / np.maximum(np.abs(flat).max(axis=1, keepdims=True), 1e-300)
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
-def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9, cell_vectors: int = CELL_VECTORS) -> DataFrame:
     """Links between ``vectors (vec_id, embedding)`` of at least this cosine, and their components.
 
     Returns ``vec_id, n_links, component_id, kept`` for every row: how many
@@ -59,10 +59,12 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9) -> DataF
     ``component_id`` may be null, and such a row is kept. Other columns are
     ignored.
 
-    No link is reported below ``similarity``. One can be missed where two
-    vectors lie on different sides of a border that is far from both.
+    All pairs of at least ``similarity`` are linked, and none below it. The
+    result does not depend on ``cell_vectors``, the mean number in a cell.
     """
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    single = vectors.schema["embedding"].dataType == ArrayType(FloatType())
+    kind = "array<float>" if single else "array<double>"  # single precision is kept where it came, as it is half as long
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = rows.where(finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull())
     common = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -70,7 +72,7 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9) -> DataF
     distinct = usable.where(F.size("embedding") == length).groupBy("embedding")
     distinct = written(distinct.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
 
-    found = written(_compare(distinct, length, similarity), "vector-links")
+    found = written(_compare(distinct, length, similarity, cell_vectors), "vector-links")
     components = connected_components(found.where("b is not null").select("a", "b")).withColumnRenamed("component", "least")
     counts = found.where("b is null").groupBy("a").agg(F.sum("n").alias("others")).withColumnRenamed("a", "id")
     known = distinct.join(components, "id", "left").join(counts, "id", "left")
@@ -90,7 +92,15 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9) -> DataF
     )
 
 
-def _compare(distinct: DataFrame, length: int, similarity: float) -> DataFrame:
+def border_share(similarity: float) -> float:
+    """How near a border one of two linked vectors on its sides is, as a share of the distance between the centres.
+
+    The two are at most ``sqrt(2 - 2 * similarity)`` apart, and the nearer one has at most half of that to the border.
+    """
+    return float(np.sqrt(max(0.0, 2 - 2 * similarity)) / 2 + 1e-9)
+
+
+def _compare(distinct: DataFrame, length: int, similarity: float, cell_vectors: int) -> DataFrame:
     """Rows ``a, null, n``: vector a has n links in a block; rows ``a, b, 0``: links that hold a block together."""
     n = distinct.count()
     if not n:
@@ -98,9 +108,10 @@ def _compare(distinct: DataFrame, length: int, similarity: float) -> DataFrame:
     size = min(SAMPLE_VECTORS, max(1, SAMPLE_NUMBERS // length))
     sample = distinct.orderBy(F.xxhash64("id"), "id").limit(size).select("embedding").toArrow()
     drawn = _units(sample.column(0).combine_chunks())
-    centres = spherical_kmeans(drawn, min(len(drawn), MAX_CELLS, -(-n // CELL_VECTORS)))
+    centres = spherical_kmeans(drawn, min(len(drawn), MAX_CELLS, -(-n // cell_vectors)))
     between = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
     shared = distinct.sparkSession.sparkContext.broadcast((centres, between))
+    share = border_share(similarity)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres, between = shared.value
@@ -109,7 +120,7 @@ def _compare(distinct: DataFrame, length: int, similarity: float) -> DataFrame:
                 part = batch.slice(at, 2_000)
                 cosine = _units(part.column(2)) @ centres.T
                 home = np.argmax(cosine, axis=1)
-                visits = cosine.max(axis=1, keepdims=True) - cosine <= VISIT * between[home]
+                visits = cosine.max(axis=1, keepdims=True) - cosine <= share * between[home] + 1e-9
                 visits[np.arange(len(home)), home] = True
                 row, cell = np.nonzero(visits)
                 ends = np.searchsorted(row, np.arange(len(home) + 1)).astype(np.int32)
@@ -118,13 +129,15 @@ def _compare(distinct: DataFrame, length: int, similarity: float) -> DataFrame:
                     [*part.columns, pa.array(home.astype(np.int32)), cells], names=["id", "copies", "embedding", "home", "cells"]
                 )
 
-    schema = "id long, copies long, embedding array<double>, home int, cells array<int>"
+    kind = distinct.schema["embedding"].dataType.simpleString()
+    schema = f"id long, copies long, embedding {kind}, home int, cells array<int>"
     assigned = written(distinct.select("id", "copies", "embedding").mapInArrow(assign, schema), "vector-cells")
-    visits = assigned.select("id", "copies", "embedding", "home", F.explode("cells").alias("cell"))
+    visits = assigned.select("*", F.explode("cells").alias("cell"))
+    block = max(1, BLOCK_NUMBERS // length)
     # One row for each cell, of which there are at most MAX_CELLS.
     blocks = visits.groupBy("cell").agg(
-        F.ceil(F.count_if(F.col("home") == F.col("cell")) / MEMBERS).cast("int").alias("xs"),
-        F.ceil(F.count("*") / VISITORS).cast("int").alias("ys"),
+        F.ceil(F.count_if(F.col("home") == F.col("cell")) / block).cast("int").alias("xs"),
+        F.ceil(F.count("*") / block).cast("int").alias("ys"),
     )
     placed = visits.join(F.broadcast(blocks.where("xs > 0")), "cell")
 
@@ -134,29 +147,38 @@ def _compare(distinct: DataFrame, length: int, similarity: float) -> DataFrame:
     def every(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    members = placed.where("home = cell").select(
-        "cell", own("xs").alias("x"), every("ys").alias("y"), F.lit(True).alias("member"), "id", "copies", "embedding"
-    )
+    # Members keep the list of cells that they visit, visitors need only their home.
+    vector = ["id", "copies", "embedding", "home"]
+    members = placed.where("home = cell").select("cell", own("xs").alias("x"), every("ys").alias("y"), *vector, "cells")
     visitors = placed.select(
-        "cell", every("xs").alias("x"), own("ys").alias("y"), F.lit(False).alias("member"), "id", "copies", "embedding"
+        "cell", every("xs").alias("x"), own("ys").alias("y"), *vector, F.lit(None).cast("array<int>").alias("cells")
     )
+    cells = len(centres)
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
-        member = table.column("member").to_numpy()
+        ids, copies, home = (table.column(c).to_numpy() for c in ("id", "copies", "home"))
+        lists = table.column("cells").combine_chunks()
+        member = lists.is_valid().to_numpy(zero_copy_only=False)
         units = _units(table.column("embedding").combine_chunks())
         base, base_ids, base_copies = units[member], ids[member], copies[member]
+        own_lists = lists.filter(pa.array(member))
+        visited = np.zeros((cells, len(base)), dtype=bool)
+        visited[own_lists.flatten().to_numpy(), np.repeat(np.arange(len(base)), own_lists.value_lengths().to_numpy())] = True
         numbers, local = np.unique(ids, return_inverse=True)
         base_local, group = local[member], np.arange(len(numbers))
         a, b, n = [], [], []
+        met = np.zeros(len(base), dtype=np.int64)
         asking = np.flatnonzero(~member)
         for at in range(0, len(asking), 500):
             some = asking[at : at + 500]
             near = units[some] @ base.T >= similarity
             near &= ids[some][:, None] != base_ids
             total = near @ base_copies
-            for i in np.flatnonzero(total).tolist():
+            # A member that visits the visitor's home counts this link there, and any other counts it here.
+            linked = np.flatnonzero(total)
+            met += copies[some[linked]] @ (near[linked] & ~visited[home[some[linked]]])
+            for i in linked.tolist():
                 own = local[some[i]]
                 a.append(int(numbers[own]))
                 b.append(None)
@@ -167,6 +189,10 @@ def _compare(distinct: DataFrame, length: int, similarity: float) -> DataFrame:
                         b.append(int(numbers[j]))
                         n.append(0)
                         group[group == group[j]] = group[own]
+        more = np.flatnonzero(met)
+        a += base_ids[more].tolist()
+        b += [None] * len(more)
+        n += met[more].tolist()
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "n": pa.array(n, pa.int64())})
 
     return members.unionByName(visitors).groupBy("cell", "x", "y").applyInArrow(compare, "a long, b long, n long")

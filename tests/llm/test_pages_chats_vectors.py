@@ -7,7 +7,9 @@ import hashlib
 from pathlib import Path
 
 import numpy as np
+import pytest
 
+from ordertally.llm import near_vectors
 from ordertally.llm.chat import rotate_perspectives
 from ordertally.llm.components import connected_components
 from ordertally.llm.near_vectors import near_duplicate_vectors
@@ -83,7 +85,9 @@ def test_long_chats_continue_in_parts(spark):
     assert sorted((r.part, r.speaker, r.n_turns) for r in found) == [(p, s, 2 if p == 2 else 4) for p in range(3) for s in "ab"]
 
 
-def test_vector_links_equal_all_pairs(spark):
+@pytest.mark.parametrize(("cell_vectors", "block_numbers"), [(4_000, 1 << 19), (60, 1 << 19), (300, 16 * 100)])
+def test_vector_links_equal_all_pairs(spark, monkeypatch, cell_vectors, block_numbers):
+    monkeypatch.setattr(near_vectors, "BLOCK_NUMBERS", block_numbers)
     drawn = np.random.default_rng(2)
     base = drawn.normal(size=(1_500, 16))
     near = base[:600] + drawn.normal(size=(600, 16)) * 0.11 * np.linalg.norm(base[:600], axis=1, keepdims=True)
@@ -91,13 +95,21 @@ def test_vector_links_equal_all_pairs(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [None, [0.0] * 16, [1.0] * 15 + [None], [float("nan")] * 16, [float("inf")] + [1.0] * 15, [1.0, 2.0], []]
     rows += [(90_000 + i, v) for i, v in enumerate(odd)]
-    found = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in near_duplicate_vectors(df, cell_vectors=cell_vectors).collect()}
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = units @ units.T >= 0.9
     np.fill_diagonal(linked, False)
     assert len(found) == len(rows)
     counts = np.array([found[i].n_links for i in range(len(vectors))])
-    assert (counts <= linked.sum(axis=1)).all() and counts.sum() >= 0.97 * linked.sum()
+    assert linked.sum() > 500
+    assert counts.tolist() == linked.sum(axis=1).tolist()
+    least = np.arange(len(vectors))
+    for _ in range(len(vectors)):
+        before, least = least, np.minimum(least, np.where(linked, least, len(vectors)).min(axis=1))
+        if (before == least).all():
+            break
+    assert [found[i].component_id for i in range(len(vectors))] == least.tolist()
     assert all(found[90_000 + i].n_links == 0 and found[90_000 + i].kept for i in range(len(odd)))
     assert all(r.component_id <= r.vec_id and r.kept == (r.component_id == r.vec_id) for r in found.values())
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []

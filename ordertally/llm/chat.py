@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertally.llm.storage import written
+from ordertally.operators.sequence import with_sequence_number
+
 BEGIN, END = "<|im_start|>", "<|im_end|>"
-#: A dialogue is rendered in parts of so many turn numbers, which bounds the rows gathered for one example.
+#: A dialogue is rendered in parts of at most so many turns, which bounds the rows gathered for one example.
 PART_TURNS = 1_000
 SYSTEM = "system"
 
@@ -22,6 +25,15 @@ def _speaker(role: Column) -> Column:
     return F.when(name == "", F.lit("unknown")).otherwise(name)
 
 
+def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Add ``part``: each ``dialogue``'s rows in their order, cut after every ``part_turns`` of them."""
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    numbered = with_sequence_number(rows, ["dialogue", "said_turn", "row"], "at")
+    starts = numbered.groupBy("dialogue").agg(F.min("at").alias("start"))
+    part = F.floor((F.col("at") - F.col("start")) / part_turns).cast("long")
+    return numbered.join(F.broadcast(starts), "dialogue").withColumn("part", part)
+
+
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """One example for each dialogue and speaker of ``turns (conv_id, turn, role, text)``.
 
@@ -38,14 +50,24 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     without a ``conv_id`` are one dialogue. System messages alone give no
     example. Other columns are ignored.
 
-    ``part`` is 0 but for dialogues with turn numbers of ``part_turns`` and more,
-    which continue in further parts; only the speakers of a part have an example
-    of it.
+    ``part`` is 0 but for dialogues of more than ``part_turns`` rows, which
+    continue in further parts of that many; only the speakers of a part have an
+    example of it.
     """
     text = F.replace(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit("<|"), F.lit("< |"))
     turn = F.struct(F.col("turn").cast("long").alias("turn"), _speaker(F.col("role").cast("string")).alias("name"), text.alias("said"))
-    part = F.coalesce(F.floor(F.col("turn").cast("long") / part_turns), F.lit(0)).cast("long")
-    dialogues = turns.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    rows = turns.select("conv_id", turn.alias("said_turn"))
+    # One row for every part_turns rows at most, so it can be sent to all tasks.
+    long = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.count("*").alias("n")).where(F.col("n") > part_turns)
+    long = written(long.withColumn("dialogue", F.monotonically_increasing_id()), "long-dialogues")
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+
+    gathered = F.sort_array(F.collect_list("said_turn")).alias("turns")
+    dialogues = rows.join(F.broadcast(long), is_long, "left_anti").groupBy("conv_id").agg(gathered)
+    dialogues = dialogues.select("conv_id", F.lit(0).cast("long").alias("part"), "turns")
+    if not long.isEmpty():
+        numbered = _in_parts(rows.join(F.broadcast(long), is_long), part_turns)
+        dialogues = dialogues.unionByName(numbered.groupBy("conv_id", "part").agg(gathered))
 
     names = F.array_distinct(F.transform("turns", lambda t: t["name"]))
     views = dialogues.withColumn("speaker", F.explode(F.filter(names, lambda name: name != SYSTEM)))

@@ -85,6 +85,17 @@ def test_long_chats_continue_in_parts(spark):
     assert sorted((r.part, r.speaker, r.n_turns) for r in found) == [(p, s, 2 if p == 2 else 4) for p in range(3) for s in "ab"]
 
 
+@pytest.mark.parametrize("conv_id", [None, 7])
+def test_parts_are_bounded_whatever_the_turn_numbers(spark, conv_id):
+    # A chat made up for this test: turn numbers repeat or are missing.
+    turns = [(conv_id, (None, 0, 1)[i % 3], "ann", f"said {i:02}") for i in range(50)] + [(8, 0, "ann", "short")]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    found = sorted((r for r in rotate_perspectives(df, part_turns=4).collect() if r.conv_id == conv_id), key=lambda r: r.part)
+    assert [r.n_turns for r in found] == [4] * 12 + [2]
+    said = [r.text[m.start : m.stop].removesuffix("<|im_end|>") for r in found for m in r.mask]
+    assert said == [f"said {i:02}" for k in range(3) for i in range(k, 50, 3)]
+
+
 @pytest.mark.parametrize(("cell_vectors", "block_numbers"), [(4_000, 1 << 19), (60, 1 << 19), (300, 16 * 100)])
 def test_vector_links_equal_all_pairs(spark, monkeypatch, cell_vectors, block_numbers):
     monkeypatch.setattr(near_vectors, "BLOCK_NUMBERS", block_numbers)

@@ -7,7 +7,7 @@ covers only what the speaker says. Everything is a DataFrame expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertally.llm.storage import written
@@ -16,6 +16,8 @@ from ordertally.operators.sequence import with_sequence_number
 BEGIN, END = "<|im_start|>", "<|im_end|>"
 #: A dialogue is rendered in parts of at most so many turns, which bounds the rows gathered for one example.
 PART_TURNS = 1_000
+#: So many different system messages of a dialogue are repeated at the head of its later parts.
+SYSTEM_TURNS = 500
 SYSTEM = "system"
 
 
@@ -34,6 +36,31 @@ def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
     return numbered.join(F.broadcast(starts), "dialogue").withColumn("part", part)
 
 
+def _gathered() -> Column:
+    return F.sort_array(F.collect_list("said_turn")).alias("turns")
+
+
+def _long_views(rows: DataFrame, long: DataFrame, part_turns: int) -> DataFrame:
+    """``conv_id, part, speaker, turns`` for each part of the dialogues in ``long`` and each speaker of the whole dialogue."""
+    numbered = _in_parts(rows, part_turns)
+    parts = long.select("dialogue", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / part_turns))).alias("part"))
+    is_system = F.col("said_turn.name") == SYSTEM
+    speakers = numbered.where(~is_system).select("dialogue", F.col("said_turn.name").alias("speaker")).distinct()
+
+    first = F.min(F.struct("said_turn", F.col("part").alias("said_in"))).alias("first")
+    system = numbered.where(is_system).groupBy("dialogue", "said_turn.said").agg(first).select("dialogue", "first.*")
+    place = F.row_number().over(Window.partitionBy("dialogue").orderBy("said_turn"))
+    system = system.withColumn("place", place).where(F.col("place") <= SYSTEM_TURNS)
+    # They sort before the part's own turns, as they come from earlier ones.
+    heads = system.join(parts, "dialogue").where(F.col("part") > F.col("said_in"))
+
+    columns = ["dialogue", "part", "said_turn"]
+    whole = numbered.select(columns).unionByName(heads.select(columns)).groupBy("dialogue", "part").agg(_gathered())
+    views = whole.join(speakers.join(parts, "dialogue"), ["dialogue", "part"])
+    ids = long.select("dialogue", F.col("long_id").alias("conv_id"))
+    return views.join(F.broadcast(ids), "dialogue").select("conv_id", "part", "speaker", "turns")
+
+
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """One example for each dialogue and speaker of ``turns (conv_id, turn, role, text)``.
 
@@ -51,8 +78,10 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     example. Other columns are ignored.
 
     ``part`` is 0 but for dialogues of more than ``part_turns`` rows, which
-    continue in further parts of that many; only the speakers of a part have an
-    example of it.
+    continue in further parts of that many. Every speaker of the dialogue has an
+    example of each part, also of those in which they say nothing. A part begins
+    with the system messages of the parts before it, equal ones once and at most
+    the first ``SYSTEM_TURNS``; ``n_turns`` counts them too.
     """
     text = F.replace(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit("<|"), F.lit("< |"))
     turn = F.struct(F.col("turn").cast("long").alias("turn"), _speaker(F.col("role").cast("string")).alias("name"), text.alias("said"))
@@ -62,15 +91,12 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     long = written(long.withColumn("dialogue", F.monotonically_increasing_id()), "long-dialogues")
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
 
-    gathered = F.sort_array(F.collect_list("said_turn")).alias("turns")
-    dialogues = rows.join(F.broadcast(long), is_long, "left_anti").groupBy("conv_id").agg(gathered)
-    dialogues = dialogues.select("conv_id", F.lit(0).cast("long").alias("part"), "turns")
-    if not long.isEmpty():
-        numbered = _in_parts(rows.join(F.broadcast(long), is_long), part_turns)
-        dialogues = dialogues.unionByName(numbered.groupBy("conv_id", "part").agg(gathered))
-
+    dialogues = rows.join(F.broadcast(long), is_long, "left_anti").groupBy("conv_id").agg(_gathered())
     names = F.array_distinct(F.transform("turns", lambda t: t["name"]))
-    views = dialogues.withColumn("speaker", F.explode(F.filter(names, lambda name: name != SYSTEM)))
+    speaker = F.explode(F.filter(names, lambda name: name != SYSTEM)).alias("speaker")
+    views = dialogues.select("conv_id", F.lit(0).cast("long").alias("part"), speaker, "turns")
+    if not long.isEmpty():
+        views = views.unionByName(_long_views(rows.join(F.broadcast(long), is_long), long, part_turns))
 
     def head(t: Column) -> Column:
         role = F.when(t["name"] == F.col("speaker"), F.lit("assistant")).when(t["name"] == SYSTEM, F.lit(SYSTEM))

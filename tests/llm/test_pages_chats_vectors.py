@@ -85,6 +85,19 @@ def test_long_chats_continue_in_parts(spark):
     assert sorted((r.part, r.speaker, r.n_turns) for r in found) == [(p, s, 2 if p == 2 else 4) for p in range(3) for s in "ab"]
 
 
+def test_every_speaker_sees_all_parts_under_the_system_message(spark):
+    # A chat made up for this test.
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "cat", "only once")]
+    turns += [(1, i, "ab"[i % 2], f"said {i}") for i in range(2, 11)] + [(1, 11, "system", "Be brief.")]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    found = {(r.part, r.speaker): r for r in rotate_perspectives(df, part_turns=4).collect()}
+    assert set(found) == {(part, speaker) for part in range(3) for speaker in ("a", "b", "cat")}
+    assert all(r.text.startswith("<|im_start|>system\nBe kind.<|im_end|>\n") for r in found.values())
+    assert [found[part, "cat"].n_turns for part in range(3)] == [4, 5, 5]
+    assert [found[part, "cat"].n_trained for part in range(3)] == [1, 0, 0]
+    assert sum(r.n_trained for r in found.values()) == 10 and "Be brief" not in found[1, "a"].text
+
+
 @pytest.mark.parametrize("conv_id", [None, 7])
 def test_parts_are_bounded_whatever_the_turn_numbers(spark, conv_id):
     # A chat made up for this test: turn numbers repeat or are missing.

@@ -6,7 +6,8 @@ smallest hash: equal windows have equal anchors, and neighbouring windows mostly
 share theirs, so a stretch of windows travels as one row. Where an anchor
 occurs more than once, its windows are compared, and those that also start
 earlier are compacted into paths again: first within an anchor, then along the
-document. The paths' coordinates are joined to the texts, where the words that
+document. Where very many stretches share an anchor, their windows are compared
+one by one in a join instead. The paths' coordinates are joined to the texts, where the words that
 they cover are cut out.
 """
 
@@ -28,6 +29,9 @@ ANCHOR = 5
 HASH_BYTES = 6
 #: Text bytes whose anchors are compared in one group.
 GROUP_BYTES = 12_000_000
+#: Windows whose anchor has more stretches than this are not compared in a group, which one task holds in memory.
+#: One stretch of so many is counted; how windows are compared does not change the result.
+CROWD, COUNTED = 50_000, 16
 #: The place of a window is its first word's number and, for rows with the same id, some bits of its text's hash.
 TEXT_BITS = 12
 #: Documents without an id come after all others.
@@ -139,6 +143,20 @@ def match_stretches(table: pa.Table) -> pa.Table:
     return pa.table({"doc": columns[0], "place": columns[1], "windows": columns[2].astype(np.int32)})
 
 
+def match_windows(crowded: DataFrame) -> DataFrame:
+    """What ``match_stretches`` finds, for any number of stretches with one anchor: each window is a path."""
+    i = F.col("i")
+    windows = crowded.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("shape") % SHAPE - 1))).select(
+        "anchor",
+        (F.floor(F.col("shape") / SHAPE) - i).alias("before"),
+        F.substring("hashes", i * HASH_BYTES + 1, F.lit(HASH_BYTES)).alias("own"),
+        F.struct("doc", (F.col("place") + i.cast("long") * (1 << TEXT_BITS)).alias("place")).alias("start"),
+    )
+    same = ["anchor", "before", "own"]
+    first = windows.groupBy(same).agg(F.min("start").alias("first"), F.max("start").alias("last")).where("first < last")
+    return windows.join(first, same).where("start > first").select("start.*", F.lit(1).alias("windows"))
+
+
 def cut_words(text: bytes, starts: np.ndarray, ends: np.ndarray, removed: np.ndarray) -> bytes:
     """The text without the removed words; white space before a removed run stays."""
     edges = np.flatnonzero(np.diff(np.concatenate([[0], removed.astype(np.int8), [0]])))
@@ -184,8 +202,24 @@ def remove_repeated_spans(
 
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, size // GROUP_BYTES)
-    filed = rows.mapInArrow(cut, STRETCHES).withColumn("grp", F.pmod("anchor", F.lit(groups)).cast("int"))
-    paths = written(filed.groupBy("grp").applyInArrow(match_stretches, PATHS), "repeated-paths")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in cut(batches):
+            anchor, doc, place = (found.column(i).to_numpy().view(np.uint64) for i in range(3))
+            some = anchor[mix(doc * np.uint64(STEP) + place) % np.uint64(COUNTED) == 0]
+            yield pa.RecordBatch.from_arrays([pa.array(some.view(np.int64))], names=["crowd"])
+
+    counted = rows.mapInArrow(count, "crowd long").groupBy("crowd").agg(F.count("*").alias("n"))
+    crowds = written(counted.where(F.col("n") > CROWD / COUNTED).select("crowd"), "crowded-anchors")
+    filed = rows.mapInArrow(cut, STRETCHES)
+    crowded = None
+    if not crowds.isEmpty():
+        # Settled stretches have no hashes and need no partner.
+        in_crowd = (F.col("anchor") == F.col("crowd")) & (F.length("hashes") > 0)
+        crowded = written(filed.join(F.broadcast(crowds), in_crowd, "left_semi"), "crowded-stretches")
+        filed = filed.join(F.broadcast(crowds), in_crowd, "left_anti")
+    filed = filed.withColumn("grp", F.pmod("anchor", F.lit(groups)).cast("int"))
+    found = filed.groupBy("grp").applyInArrow(match_stretches, PATHS)
+    paths = written(found.unionByName(match_windows(crowded)) if crowded else found, "repeated-paths")
     names = [free_name(docs, name) for name in ("path_doc", "path_text", "paths")]
     by_document = paths.groupBy(
         F.col("doc").alias(names[0]), F.col("place").bitwiseAND((1 << TEXT_BITS) - 1).alias(names[1])

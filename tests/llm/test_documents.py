@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ordertally.llm import near_duplicates as near_duplicates_module
+from ordertally.llm import repeated_spans
 from ordertally.llm.decontamination import find_items
 from ordertally.llm.near_duplicates import near_duplicates
 from ordertally.llm.packing import pack_documents, pack_lengths
@@ -153,6 +154,29 @@ def test_repeated_windows_of_odd_rows(odd_docs, docs):
     assert remove_repeated_spans(docs.limit(0)).collect() == []
 
 
+def test_a_phrase_in_very_many_texts_is_not_one_group(spark, monkeypatch):
+    """Made-up texts share five words, some of them also the words around."""
+    monkeypatch.setattr(repeated_spans, "CROWD", 100, raising=False)
+    match = repeated_spans.match_stretches
+
+    def match_few(table):
+        assert np.unique(table.column("anchor").to_numpy(), return_counts=True)[1].max() <= 100
+        return match(table)
+
+    monkeypatch.setattr(repeated_spans, "match_stretches", match_few)
+    drawn = random.Random(4)
+    phrase = "p3780 p3781 p3782 p3783 p3784"  # its hash is so small that it is the anchor of the windows around it
+
+    def around(n: int) -> str:
+        return " ".join(f"w{drawn.randrange(10**6)}" for _ in range(n))
+
+    made = [f"{around(15)} {phrase} {around(15)}" for _ in range(300)]
+    made += [f"{around(3)} {' '.join(text.split(' ')[4:28])} {around(3)}" for text in made[:40]] + [around(50)] * 2
+    found = remove_repeated_spans(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).collect()
+    removed = {r.doc_id: r.n_removed for r in found}
+    assert removed == {i: 0 if i < 300 or i == 340 else 50 if i == 341 else 24 for i in range(342)}
+
+
 def test_near_duplicates_in_several_blocks(spark, monkeypatch):
     """Made-up copies of one text drift apart, so that some meet without a link and others join over a third."""
     monkeypatch.setattr(near_duplicates_module, "BLOCK_DOCUMENTS", 7)

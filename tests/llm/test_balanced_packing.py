@@ -43,7 +43,7 @@ def test_ids_are_those_of_the_library(tokenizer, monkeypatch):
 
 def test_a_tokenizer_of_another_kind_goes_through_the_library():
     other = CachedTokenizer(default_tokenizer("byte_bpe_50k.json"))
-    assert other.split is None
+    assert not other.by_word
     assert other.ids(["Two words", ""])[0].tolist() == library_ids(other, "Two words")
 
 

@@ -28,12 +28,17 @@ from pyspark.sql import functions as F
 from ordertally.functions.buckets import time_bucket
 from ordertally.schemas import BAD_COUNT, BAD_TIME, MALFORMED, MISSING_ID
 
-# The value is read as the only element of an array, so that text after the
-# object is an error. Ids and counts are read as text so that quoted counts and
-# numeric ids survive; the time keeps its type, since only text is a time.
+# The value is read as the first element of an array that ends with a mark, so
+# that any text after the object is an error. Ids and counts are read as text so
+# that quoted counts and numeric ids survive; the time keeps its type, since only
+# text is a time.
 _WIRE_SCHEMA = "ARRAY<STRUCT<orderId: STRING, time: VARIANT, count: STRING>>"
 _WIRE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END_MARK = "end of value"
 _INT_TEXT = r"\A-?[0-9]+\z"
+# How the parser writes a number with a fraction or an exponent, and such a number as an unquoted id.
+_DECIMAL_TEXT = r"\A-?[0-9]+([.][0-9]+)?(E-?[0-9]+)?\z"
+_NUMERIC_ID = r'"orderId"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
 _TMP = ["_w_id", "_w_time", "_w_count", "_w_ok"]
 
@@ -43,6 +48,17 @@ def _count_value(text: Column) -> Column:
     return F.when(text.rlike(_INT_TEXT), text.try_cast("int"))
 
 
+def _exact_id(value: Column, parsed: Column) -> Column:
+    """The id as the text has it: the parser rewrites numbers such as ``1.50`` and ``1e3``.
+
+    Quotes inside a text are escaped, so only a field can match. Of several, as
+    in a nested object, the last one with the parsed value is taken.
+    """
+    same = F.filter(F.regexp_extract_all(value, F.lit(_NUMERIC_ID)), lambda x: x.try_cast("double") == parsed.try_cast("double"))
+    is_decimal = parsed.rlike(_DECIMAL_TEXT) & ~parsed.rlike(_INT_TEXT)
+    return F.when(is_decimal, F.coalesce(F.get(F.reverse(same), F.lit(0)), parsed)).otherwise(parsed)
+
+
 def _finish(df: DataFrame, error: Column, order_id: Column, order_time: Column, count_text: Column) -> DataFrame:
     """Add the error, then the decoded columns, which stay null on error."""
     keep = [c for c in df.columns if not c.startswith("_w_")]
@@ -58,21 +74,26 @@ def _finish(df: DataFrame, error: Column, order_id: Column, order_time: Column,
     )
 
 
+def with_end_mark(value: Column) -> Column:
+    """An array of the JSON value and, if nothing but that value is in the text, an object with ``END_MARK``."""
+    return F.concat(F.lit("["), value, F.lit(f',{{"orderId":"{END_MARK}"}}]'))
+
+
 def decode_json_orders(df: DataFrame, value: str = "value") -> DataFrame:
     """Decode the JSON order event in column ``value`` by the JSON rule.
 
     The parse runs once per row: it is placed in a generator so that later
     filters on the decoded columns do not copy the parser into the plan.
     """
-    wrapped = F.concat(F.lit("["), F.col(value), F.lit("]"))
+    wrapped = with_end_mark(F.col(value))
     parsed = df.select("*", F.explode(F.array(F.from_json(wrapped, _WIRE_SCHEMA, _WIRE_OPTIONS))).alias("_w_all"))
     order = F.get("_w_all", F.lit(0))
     is_text = F.schema_of_variant(order["time"]) == "STRING"
     fields = [
-        order["orderId"],
+        _exact_id(F.col(value), order["orderId"]),
         F.when(is_text, F.try_variant_get(order["time"], "$", "string")),
         order["count"],
-        (F.size("_w_all") == 1) & order.isNotNull(),
+        (F.size("_w_all") == 2) & order.isNotNull() & (F.get("_w_all", F.lit(1))["orderId"] == END_MARK),
     ]
     parsed = parsed.select(*df.columns, *(field.alias(name) for field, name in zip(fields, _TMP, strict=True)))
     wid, wtime, wcount, ok = (F.col(c) for c in _TMP)

@@ -16,15 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.functions.decoding import decode_delimited_orders, decode_json_orders
+from ordertally.operators.landed import BLANK, decode_landed
 from ordertally.operators.totals import minute_totals
 from ordertally.plans.loads import load_intact
 from ordertally.plans.tables import read_table
 from ordertally.plans.topic_queries import json_rule_sql
 from ordertally.session import new_work_dir
 
-_BLANK = r"^[ \t\r\n]*$"
-
-
 def landed_lines_of(spark: SparkSession, tables_dir: str, file_format: str) -> DataFrame:
     """``file_id, line_no, line`` of the files of one format."""
     files = read_table(spark, tables_dir, "landed_files").filter(F.col("file_format") == file_format)
@@ -40,7 +38,7 @@ def decode_delimited_lines(lines: DataFrame) -> DataFrame:
 
 def decode_json_lines(lines: DataFrame) -> DataFrame:
     """Non-blank JSON lines decoded; keeps ``file_id`` and ``line_no``."""
-    kept = lines.filter(~F.col("line").rlike(_BLANK))
+    kept = lines.filter(~F.col("line").rlike(BLANK))
     return decode_json_orders(kept.select("file_id", "line_no", "line"), "line").drop("line")
 
 
@@ -53,17 +51,7 @@ def decoded_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file_id, line_no, order_id, order_minute, cnt, error`` of all JSON and CSV lines that hold a record."""
     files = read_table(spark, tables_dir, "landed_files").where(F.col("file_format").isin("json", "csv"))
     lines = read_table(spark, tables_dir, "landed_lines").join(files.select("file_id", "file_format"), "file_id")
-    is_csv = F.col("file_format") == "csv"
-    # One scan: each line goes through the decoder of its file's format, the other one gets null.
-    lines = lines.where(F.when(is_csv, F.col("line") != "").otherwise(~F.col("line").rlike(_BLANK)))
-    texts = F.when(~is_csv, F.col("line")).alias("json_line"), F.when(is_csv, F.col("line")).alias("csv_line")
-    lines = lines.select("file_id", "line_no", *texts)
-    cols = ["order_id", "order_minute", "cnt", "error"]
-    decoded = decode_json_orders(lines, "json_line").withColumnsRenamed({c: f"json_{c}" for c in [*cols, "order_time"]})
-    decoded = decode_delimited_orders(decoded, "csv_line")
-    is_csv = F.col("csv_line").isNotNull()
-    own = (F.when(is_csv, F.col(c)).otherwise(F.col(f"json_{c}")).alias(c) for c in cols)
-    return decoded.select("file_id", "line_no", *own)
+    return decode_landed(lines).drop("file_format")
 
 
 def landed_minute_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

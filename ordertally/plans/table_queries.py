@@ -16,18 +16,22 @@ from ordertally.plans.tables import table_path
 from ordertally.sources.catalog import register_table
 
 
-
 def inspect_registered(
     spark: SparkSession, tables_dir: str, table: str, order_by: str, n: int = 20, show: bool = False
 ) -> DataFrame:
     """Register ``table``, preview ``n`` rows by ``order_by``, count it.
 
     The table is registered in a database of its own for each run, so that it
-    never meets a table that is there already.
+    never meets a table that is there already, and that database is dropped again;
+    the files stay.
     Each preview row carries ``n_rows``, the row count of the whole table.
     """
-    name = register_table(spark, f"inspection_{uuid.uuid4().hex[:12]}.{table}", table_path(tables_dir, table))
-    head, n_rows = inspect_table(spark, name, n, order_by, show)
+    database = f"inspection_{uuid.uuid4().hex[:12]}"
+    try:
+        name = register_table(spark, f"{database}.{table}", table_path(tables_dir, table))
+        head, n_rows = inspect_table(spark, name, n, order_by, show)
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
     return head.withColumn("n_rows", F.lit(n_rows).cast("bigint"))
 
 

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from ordertally.functions.encoding import labelled_text
 from ordertally.operators.feed_quality import copy_report, delay_profile, late_minutes
-from ordertally.operators.records import decode_records, outcome_counts, rejected_records
+from ordertally.operators.message_shape import message_shapes
+from ordertally.operators.offsets import missing_ranges
+from ordertally.operators.order_details import delivery_faults, with_status
+from ordertally.operators.records import RECORD_KEY, decode_records, outcome_counts, rejected_records
 from ordertally.operators.totals import bucket_totals, minute_totals
 from ordertally.plans.jobs import publish_orders
 from ordertally.plans.tables import read_table
@@ -116,6 +119,44 @@ def province_minute_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.groupBy("province", "order_minute").agg(F.sum("total").alias("total"))
 
 
+def find_lost_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every range of offsets that the captures of the order topics and of the numbered feed miss.
+
+    Totals of a topic can be trusted where nothing is missing, and the ranges say
+    what to replay where something is.
+    """
+    cols = ["topic", "topic_partition", "msg_offset", "broker_time"]
+    feed = read_table(spark, tables_dir, "feed_received").withColumn("topic", F.lit("numbered-feed"))
+    return missing_ranges(read_table(spark, tables_dir, "order_messages").select(*cols).unionByName(feed.select(*cols)))
+
+
+def message_shape_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's message fields with their types and counts.
+
+    A producer that renames or retypes a field shows here before totals go wrong.
+    """
+    return message_shapes(_records(spark, tables_dir))
+
+
+def order_status_at_event(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every order event with the status that its warehouse order had at that time.
+
+    The detail table is written to ``out`` (a new folder under the checkpoint
+    folder when not given) and returned as read back.
+    """
+    events = decode_records(_records(spark, tables_dir)).where("error is null")
+    events = events.select(*RECORD_KEY, "order_id", "order_minute", "cnt")
+    folder = out or new_work_dir(spark, "order-details")
+    with_status(events, read_table(spark, tables_dir, "order_info")).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def check_feed_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events of the numbered feed that were lost, repeated or changed on the way, and records that nobody sent."""
+    sent = read_table(spark, tables_dir, "feed_sent")
+    return delivery_faults(sent, read_table(spark, tables_dir, "feed_received"))
+
+
 def labelled_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded records as ``orderId:..,time:..,count:..`` lines, keyed by record."""
     decoded = decode_records(_records(spark, tables_dir)).filter(F.col("error").isNull())
@@ -290,3 +331,60 @@ PROVINCE_MINUTE_TOTALS_SQL = DECODED_RECORDS_SQL + """, orders_now AS (
 SELECT province, order_minute, CAST(sum(cnt) AS BIGINT) AS total
 FROM decoded LEFT JOIN orders_now USING (order_id) WHERE error IS NULL GROUP BY 1, 2
 """
+
+FIND_LOST_RECORDS_SQL = """
+WITH records AS (
+  SELECT topic, topic_partition, msg_offset, broker_time FROM order_messages
+  UNION
+  SELECT 'numbered-feed', topic_partition, msg_offset, broker_time FROM feed_received
+), steps AS (
+  SELECT *, lag(msg_offset) OVER w AS offset_before, lag(broker_time) OVER w AS seen_before
+  FROM records WINDOW w AS (PARTITION BY topic, topic_partition ORDER BY msg_offset)
+)
+SELECT topic, topic_partition, offset_before + 1 AS first_offset, msg_offset - 1 AS last_offset,
+       msg_offset - offset_before - 1 AS n_lost, seen_before, broker_time AS seen_after
+FROM steps WHERE msg_offset - offset_before > 1
+"""
+
+MESSAGE_SHAPE_BY_DAY_SQL = """
+WITH records AS (
+  SELECT DISTINCT ON (topic_partition, msg_offset) topic_partition, msg_offset, broker_time,
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value::JSON END AS j
+  FROM order_messages WHERE topic = 'order-events'
+), fields AS (
+  SELECT DISTINCT topic_partition, msg_offset, broker_time, f.key AS field,
+         CASE f.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                     WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type
+  FROM records, json_each(j) f WHERE j IS NOT NULL
+  UNION ALL
+  SELECT topic_partition, msg_offset, broker_time, NULL, 'malformed' FROM records WHERE j IS NULL
+)
+SELECT strftime(broker_time, '%Y-%m-%d') AS day, field, json_type, count(*) AS n_records FROM fields GROUP BY 1, 2, 3
+"""
+
+ORDER_STATUS_AT_EVENT_SQL = DECODED_RECORDS_SQL + """, events AS (
+  SELECT *, CASE WHEN regexp_full_match(order_minute, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}')
+                 THEN try_cast(replace(order_minute, 'T', ' ') || ':00' AS TIMESTAMP) END AS minute
+  FROM decoded WHERE error IS NULL
+), orders AS (
+  SELECT CAST(order_id AS VARCHAR) AS order_id, order_status, coalesce(updated_at, created_at)::TIMESTAMP AS since FROM order_info
+)
+SELECT topic_partition, msg_offset, e.order_id, order_minute, cnt, order_status
+FROM events e LEFT JOIN orders o ON o.order_id = e.order_id AND since < minute + INTERVAL 1 MINUTE
+QUALIFY row_number() OVER (PARTITION BY topic_partition, msg_offset ORDER BY since DESC, order_status DESC NULLS LAST) = 1
+"""
+
+CHECK_FEED_DELIVERY_SQL = json_rule_sql(
+    """
+  SELECT DISTINCT ON (topic_partition, msg_offset) run_id, msg_key, value FROM feed_received""",
+    "run_id, msg_key",
+) + """, found AS (
+  SELECT coalesce(s.run_id, r.run_id) AS run_id, coalesce(CAST(s.seq AS VARCHAR), r.msg_key) AS msg_key, s.seq IS NOT NULL AS sent,
+         r.run_id IS NOT NULL AS came,
+         coalesce(r.order_id = s.order_id AND r.order_time = s.order_time AND r.cnt = s.cnt, false) AS intact
+  FROM feed_sent s FULL JOIN decoded r ON r.run_id = s.run_id AND r.msg_key = CAST(s.seq AS VARCHAR)
+)
+SELECT run_id, msg_key, bool_or(sent) AS was_sent, count(*) FILTER (WHERE came) AS n_records,
+       count(*) FILTER (WHERE intact) AS n_intact
+FROM found GROUP BY 1, 2 HAVING NOT (was_sent AND n_records = 1 AND n_intact = 1)
+"""

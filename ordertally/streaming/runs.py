@@ -14,7 +14,7 @@ State and source offsets live in one checkpoint and restart together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -75,6 +75,16 @@ def running_totals(decoded: DataFrame, sink: BatchSink, emit: str = "snapshot")
     return minute_totals(decoded).writeStream.outputMode(EMIT_MODES[emit]).foreachBatch(sink)
 
 
+def state_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``order_id, order_minute, total`` as a ``running_totals`` stream holds them in its checkpoint.
+
+    They are those after the last finished batch. Reading changes nothing, and the
+    stream may run meanwhile.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.*", "value.*").toDF("order_id", "order_minute", "total")
+
+
 def start(
     writer: DataStreamWriter,
     checkpoint: str,

@@ -1,12 +1,10 @@
-"""Where order data comes from: catalog tables, topics, landed files, feeds."""
+"""Where order data comes from: catalog tables, topics and landed files."""
 
 from ordertally.sources.catalog import register_table, scan_table
 from ordertally.sources.files import scan_text_files, stream_text_files
-from ordertally.sources.generator import generate_orders
 from ordertally.sources.topic import read_record_files, read_topic, topic_records
 
 __all__ = [
-    "generate_orders",
     "read_record_files",
     "read_topic",
     "register_table",

@@ -1,4 +1,4 @@
-"""A repeatable order feed for load tests and demos.
+"""A repeatable order feed for tests.
 
 Row ``i`` gets key ``i``, an id from a seeded hash of ``i`` (uniform on
 1..``ids``), the time ``start + i * step_ms`` cut to the second, and count 1.

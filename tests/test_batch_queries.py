@@ -32,6 +32,12 @@ CASES = [
     ("current_totals_from_snapshot_log", log_queries.current_totals_from_snapshot_log, log_queries.CURRENT_TOTALS_FROM_SNAPSHOT_LOG_SQL),
     ("snapshot_log_to_changes", log_queries.snapshot_log_to_changes, log_queries.SNAPSHOT_LOG_TO_CHANGES_SQL),
     ("delta_log_running_totals", log_queries.delta_log_running_totals, log_queries.DELTA_LOG_RUNNING_TOTALS_SQL),
+    ("find_lost_records", topic_queries.find_lost_records, topic_queries.FIND_LOST_RECORDS_SQL),
+    ("message_shape_by_day", topic_queries.message_shape_by_day, topic_queries.MESSAGE_SHAPE_BY_DAY_SQL),
+    ("order_status_at_event", topic_queries.order_status_at_event, topic_queries.ORDER_STATUS_AT_EVENT_SQL),
+    ("check_feed_delivery", topic_queries.check_feed_delivery, topic_queries.CHECK_FEED_DELIVERY_SQL),
+    ("roll_up_running_totals", log_queries.roll_up_running_totals, log_queries.ROLL_UP_RUNNING_TOTALS_SQL),
+    ("compacted_result_table", log_queries.compacted_result_table, log_queries.COMPACTED_RESULT_TABLE_SQL),
     ("decode_delimited_orders", landed_queries.decode_delimited_orders_query, landed_queries.DECODE_DELIMITED_ORDERS_SQL),
     ("landed_minute_totals", landed_queries.landed_minute_totals, landed_queries.LANDED_MINUTE_TOTALS_SQL),
     ("load_intact_files", landed_queries.load_intact_files, landed_queries.LOAD_INTACT_FILES_SQL),

@@ -156,3 +156,24 @@ def test_only_whole_objects_with_text_times_decode(spark, text, error):
 def test_a_carriage_return_is_no_part_of_a_count(spark):
     df = spark.createDataFrame([("1,2026-03-01 10:00:00,3\r",), ("1,2026-03-01 10:00:00,3\n",)], "line string")
     assert [r.error for r in decode_delimited_orders(df).collect()] == ["bad_count"] * 2
+
+
+@pytest.mark.parametrize("text", ['{"orderId":"1","time":"2024-03-01 10:00:05"}' + x for x in ("] foo", "],[", ",{}", "{}", "]")])
+def test_text_after_the_object_is_an_error(spark, text):
+    assert decode_json_orders(spark.createDataFrame([(text,)], "value string")).first()["error"] == "malformed"
+
+
+def test_numeric_ids_keep_their_text(spark):
+    ids = {
+        "1.50": "1.50",
+        "1e3": "1e3",
+        "-0.10E+2": "-0.10E+2",
+        "12345678901234567890.123456789": "12345678901234567890.123456789",
+        "12345678901234567890123": "12345678901234567890123",
+        '"1.50"': "1.50",
+        '"1.5"': "1.5",
+    }
+    # A note and a nested object that have the same field name don't matter.
+    text = '{"note":"\\"orderId\\": 1.5","x":{"orderId":7.0}, "orderId" : %s,"time":"2024-03-01 10:00:05"}'
+    rows = spark.createDataFrame([(text % x,) for x in ids], "value string")
+    assert [r.order_id for r in decode_json_orders(rows).collect()] == list(ids.values())

@@ -1,5 +1,5 @@
 """Sinks and sources: JDBC append, replace by day, compressed text files,
-catalog tables, generated feeds and distributed sequence numbers."""
+catalog tables and distributed sequence numbers."""
 
 from __future__ import annotations
 
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from ordertally.operators.sequence import with_sequence_number
 from ordertally.plans.jobs import inspect_table, publish_orders
+from ordertally.plans.table_queries import inspect_orders_table
 from ordertally.sinks.days import read_days, replace_days
 from ordertally.sinks.tables import append_jdbc, replace_days_jdbc, write_text
 from ordertally.sources.catalog import register_table, scan_table
 from ordertally.sources.files import scan_text_files
-from ordertally.sources.generator import generate_orders
 
 RESULT = "order_id string, order_minute string, total bigint, day string, create_time string"
 
@@ -177,30 +177,6 @@ def test_catalog_scan_and_inspect(spark, small_tables):
     assert keys == sorted(keys) and len(keys) == 5 and n == table.count()
 
 
-def test_generator_is_repeatable_and_uniform(spark):
-    one = generate_orders(spark, 10_000, seed=42, partitions=1)
-    many = generate_orders(spark, 10_000, seed=42, partitions=7)
-    assert sorted(one.collect()) == sorted(many.collect())
-    counts = {r.order_id: r["count"] for r in one.groupBy("order_id").count().collect()}
-    assert [counts[str(i)] for i in range(1, 10)] == [1176, 1105, 1073, 1125, 1118, 1095, 1114, 1091, 1103]
-    first = one.orderBy(F.col("key").cast("int")).limit(3).collect()
-    assert [(r.key, r.order_time, r.cnt) for r in first] == [
-        ("0", "2024-03-01 10:00:00", 1),
-        ("1", "2024-03-01 10:00:00", 1),
-        ("2", "2024-03-01 10:00:01", 1),
-    ]
-
-
-def test_generator_times_ignore_the_session_zone(spark):
-    old = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-    try:
-        rows = generate_orders(spark, 4, start="2024-03-10 02:29:59", step_ms=500).orderBy(F.col("key").cast("int")).collect()
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", old)
-    assert [r.order_time for r in rows] == ["2024-03-10 02:29:59", "2024-03-10 02:29:59", "2024-03-10 02:30:00", "2024-03-10 02:30:00"]
-
-
 def test_sequence_numbers_follow_the_order(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("k"), F.col("id"))
     for parts in (1, 3, 8):
@@ -221,3 +197,19 @@ def test_publish_orders_round_trips(spark):
         ("0", '{"orderId":"x","time":"2024-03-01 10:00:06","count":-1}'),
         ("1", '{"orderId":"a\\"b","time":"2024-03-01 10:00:05","count":2}'),
     ]
+
+
+@pytest.mark.parametrize("name", ["_a.txt", "deep/er/.b.txt"])
+def test_a_file_that_listings_skip_is_an_error(spark, work_dir, name):
+    for each in ("a.txt", name):
+        os.makedirs(os.path.dirname(f"{work_dir}/{each}"), exist_ok=True)
+        with open(f"{work_dir}/{each}", "w") as out:
+            out.write("line\n")
+    with pytest.raises(ValueError, match="skipped"):
+        scan_text_files(spark, work_dir)
+
+
+def test_inspection_leaves_no_database_behind(spark, small_tables):
+    before = spark.catalog.listDatabases()
+    assert inspect_orders_table(spark, small_tables).count() == 20
+    assert spark.catalog.listDatabases() == before

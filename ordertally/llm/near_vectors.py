@@ -27,6 +27,8 @@ SAMPLE_NUMBERS, SAMPLE_VECTORS = 2_000_000, 20_000
 #: Members and visitors of a cell are compared in blocks of about so many numbers each.
 BLOCK_NUMBERS = 1 << 19
 
+LINKS = "a long, b long, n long"
+
 
 def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
     """Unit centres of ``cells`` groups of unit vectors by direction."""
@@ -53,8 +55,9 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9, cell_vec
     others it is linked with directly, the smallest id that links lead to, and
     whether that is its own. Cosines are computed in double precision.
 
-    A vector that is null, zero, has null or non-finite components, or another
-    length than most, is linked with nothing. Equal vectors take part once and
+    A vector that is null, zero or has null or non-finite components is linked
+    with nothing, and so are vectors of different lengths: each length is compared
+    by itself, one after the other. Equal vectors take part once and
     count as often as they occur; so does a repeated row. Without a ``vec_id``,
     ``component_id`` may be null, and such a row is kept. Other columns are
     ignored.
@@ -62,17 +65,19 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9, cell_vec
     All pairs of at least ``similarity`` are linked, and none below it. The
     result does not depend on ``cell_vectors``, the mean number in a cell.
     """
+    spark = vectors.sparkSession
     single = vectors.schema["embedding"].dataType == ArrayType(FloatType())
     kind = "array<float>" if single else "array<double>"  # single precision is kept where it came, as it is half as long
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = rows.where(finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull())
-    common = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    length = common["n"] if common else 0
-    distinct = usable.where(F.size("embedding") == length).groupBy("embedding")
-    distinct = written(distinct.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+    distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    distinct = written(distinct, "distinct-vectors")
+    found = spark.createDataFrame([], LINKS)
+    for (length,) in distinct.select(F.size("embedding").alias("n")).distinct().orderBy("n").collect():
+        alike = distinct.where(F.size("embedding") == length)
+        found = found.unionByName(written(_compare(alike, length, similarity, cell_vectors), "vector-links"))
 
-    found = written(_compare(distinct, length, similarity, cell_vectors), "vector-links")
     components = connected_components(found.where("b is not null").select("a", "b")).withColumnRenamed("component", "least")
     counts = found.where("b is null").groupBy("a").agg(F.sum("n").alias("others")).withColumnRenamed("a", "id")
     known = distinct.join(components, "id", "left").join(counts, "id", "left")
@@ -103,8 +108,6 @@ def border_share(similarity: float) -> float:
 def _compare(distinct: DataFrame, length: int, similarity: float, cell_vectors: int) -> DataFrame:
     """Rows ``a, null, n``: vector a has n links in a block; rows ``a, b, 0``: links that hold a block together."""
     n = distinct.count()
-    if not n:
-        return distinct.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0).cast("long").alias("n"))
     size = min(SAMPLE_VECTORS, max(1, SAMPLE_NUMBERS // length))
     sample = distinct.orderBy(F.xxhash64("id"), "id").limit(size).select("embedding").toArrow()
     drawn = _units(sample.column(0).combine_chunks())
@@ -195,7 +198,7 @@ def _compare(distinct: DataFrame, length: int, similarity: float, cell_vectors:
         n += met[more].tolist()
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "n": pa.array(n, pa.int64())})
 
-    return members.unionByName(visitors).groupBy("cell", "x", "y").applyInArrow(compare, "a long, b long, n long")
+    return members.unionByName(visitors).groupBy("cell", "x", "y").applyInArrow(compare, LINKS)
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

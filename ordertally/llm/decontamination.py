@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.llm.words import (
+    Words,
     minhash_functions,
     reordered,
     sequence_hashes,
@@ -42,7 +43,15 @@ class ItemIndex:
 
     def __init__(self, ids: list[int], texts: list[str], n: int):
         column = pc.utf8_lower(pa.array(texts, pa.string()))
-        enough = split_words(column).counts >= n
+        words = split_words(column)
+        enough, hashes = words.counts >= n, words.hashes()
+        # Items of fewer words are one sequence each, sorted by its hash.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for count in np.unique(words.counts[(words.counts > 0) & ~enough]).tolist():
+            items = np.flatnonzero(words.counts == count)
+            whole = sequence_hashes(hashes, count)[words.first[items]]
+            order = np.argsort(whole, kind="stable")
+            self.short[count] = whole[order], items[order]
         self.ids = np.array(ids, dtype=np.int64)
         row, value = shingles(column, n, lower=False)
         row, value = row[enough[row]], value[enough[row]]
@@ -92,6 +101,20 @@ class ItemIndex:
         return np.unique(np.concatenate(found), axis=0)
 
 
+    def short_items(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        """Distinct (row, item) pairs where the words of a row have a short item in sequence."""
+        found = [np.zeros((0, 2), dtype=np.int64)]
+        for count, (whole, items) in self.short.items():
+            sequences = sequence_hashes(hashes, count)
+            keep = np.flatnonzero(whole_sequences(words.counts, count) & np.isin(sequences, whole))
+            rows = words.rows[keep]
+            begin, end = (np.searchsorted(whole, sequences[keep], side=side) for side in ("left", "right"))
+            for more in range(int((end - begin).max(initial=0))):
+                has = begin + more < end
+                found.append(np.stack([rows[has], items[begin[has] + more]], axis=1))
+        return np.unique(np.concatenate(found), axis=0)
+
+
 def _high_half(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32)
 
@@ -101,8 +124,9 @@ def find_items(docs: DataFrame, items: DataFrame, shingle: int = 5, containment:
 
     ``docs (doc_id, text)`` and ``items (item_id, text)``. The share is that of
     the item's distinct sequences of ``shingle`` words, in lower case, that occur
-    anywhere in the document. Items of fewer words are too common to tell a leak
-    and are in no pair, nor are null or empty items and documents. Repeated
+    anywhere in the document. An item of fewer words is found where the document
+    has all of them in a row, which common phrases can be by chance. Items and
+    documents that are null or without words are in no pair. Repeated
     documents give repeated pairs, equal items with different ids a pair each.
     Other columns are ignored.
 
@@ -147,6 +171,8 @@ def _search(docs: DataFrame, index: Broadcast, n: int, containment: float) -> Da
                 keep = whole_sequences(counts, n)
                 row, value = rows[: len(full)][keep], full[keep]
                 first = np.searchsorted(row, np.arange(stop - start + 1))
+                for r, i in own.short_items(words, hashes).tolist():
+                    out.append((doc_ids[start + r].as_py(), int(own.ids[i]), 1, 1, 1.0))
                 for r, i in own.candidates(value, first).tolist():
                     wanted = own.shingles[own.first[i] : own.first[i + 1]]
                     shared = int(np.isin(wanted, value[first[r] : first[r + 1]]).sum())

@@ -21,9 +21,7 @@ from ordertally.llm.storage import written
 from ordertally.llm.tokenizers import default_tokenizer, load_tokenizer
 
 #: Pieces are packed in groups of about this many, each by one task.
-GROUP_PIECES = 50_000
-#: The local search of a group ends after this many exchanges and givers.
-MAX_STEPS = 2_000
+GROUP_PIECES = 10_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -146,14 +144,14 @@ def _empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndar
     one item, or two, for one shorter item of another underfull bin. Each step
     takes places from a bin with less in it to one with more, so the sum of
     squares grows and the search ends: when the bin is empty, or when no
-    exchange is left and the next bin takes its turn. It stops early when the
-    bins are as few as their items allow.
+    exchange is left and the next bin takes its turn. Every bin has one turn, unless
+    the bins are as few as their items allow before. Items of one length are as good as
+    each other, and a bin has few lengths, so all its pairs are seen.
     """
     fill = np.bincount(bins, weights=lengths).astype(np.int64)
     given_up = np.zeros(len(fill), dtype=bool)
     least = max(-(-int(lengths.sum()) // capacity), int((2 * lengths > capacity).sum()))
-    steps = 0
-    while steps < MAX_STEPS and (fill > 0).sum() > least:
+    while (fill > 0).sum() > least:
         under = np.flatnonzero((fill > 0) & (fill < capacity) & ~given_up)
         if len(under) < 2:
             break
@@ -164,14 +162,17 @@ def _empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndar
         items = np.flatnonzero(taking[bins])
         item_lengths, item_free = lengths[items], (capacity - fill)[bins[items]]
         moved = True
-        while moved and fill[giver] and steps < MAX_STEPS:
+        while moved and fill[giver]:
             moved = False
             own = np.flatnonzero(bins == giver)
             own = own[np.argsort(-lengths[own], kind="stable")]
-            gives = [(int(lengths[a]), (a,)) for a in own]
-            gives += [(int(lengths[a] + lengths[b]), (a, b)) for i, a in enumerate(own[:40]) for b in own[i + 1 : 40]]
+            # Two of each length are enough to make every pair.
+            place = np.arange(len(own)) - np.searchsorted(-lengths[own], -lengths[own])
+            own = own[place < 2]
+            totals = {int(lengths[a] + lengths[b]): (a, b) for i, a in enumerate(own) for b in own[i + 1 :]}
+            gives = list(({int(lengths[a]): (a,) for a in own} | {-total: pair for total, pair in totals.items()}).items())
             room = (capacity - fill)[others]
-            for total, given in gives:
+            for total, given in ((abs(total), given) for total, given in gives):
                 fits = np.flatnonzero(room >= total)
                 if len(fits):  # a move, into the fullest bin with room
                     taker, back = int(others[fits[np.argmin(room[fits])]]), None
@@ -191,10 +192,9 @@ def _empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndar
                 fill[giver] -= change
                 items = np.flatnonzero(taking[bins])
                 item_lengths, item_free = lengths[items], (capacity - fill)[bins[items]]
-                steps, moved = steps + 1, True
+                moved = True
                 break
         given_up[giver] = fill[giver] > 0
-        steps += 1
     return bins
 
 

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from ordertally.llm import near_duplicates as near_duplicates_module
 from ordertally.llm import repeated_spans
+from ordertally.llm.cached_tokenizer import load_cached_tokenizer
 from ordertally.llm.decontamination import find_items
 from ordertally.llm.near_duplicates import near_duplicates
 from ordertally.llm.packing import pack_documents, pack_lengths
@@ -210,10 +211,31 @@ def test_items_inside_long_documents(spark, texts):
     rows = [(at, " ".join([*words[:at], item.upper() if at % 2 else item, *words[at:]])) for at in range(0, 1_000, 37)]
     rows += [(-1, " ".join(words)), (-2, None), (-3, short), (-4, " ".join(item.split(" ")[:12]))]
     found = find_items(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == sorted((at, i) for at in range(0, 1_000, 37) for i in (1, 5))
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted([(-3, 2), *((at, i) for at in range(0, 1_000, 37) for i in (1, 5))])
     assert all(r.containment == 1.0 for r in found)
 
 
+def test_items_of_any_length_equal_brute_force(spark):
+    drawn = random.Random(4)
+    texts = [" ".join(drawn.choices("abcde", k=drawn.randint(0, 30))) for _ in range(300)]
+    items = ["", " ", "A", "b c", "B C", "a b c", "d d d d", "c\nd e a", "a b c d e", "e e", *(texts[i] for i in range(20)), None]
+    found = find_items(
+        spark.createDataFrame([*enumerate(texts), (7, texts[7])], "doc_id long, text string"),
+        spark.createDataFrame([(i, item, "x") for i, item in enumerate(items)], "item_id long, text string, doc_id string"),
+    )
+    want = []
+    for doc_id, text in [*enumerate(texts), (7, texts[7])]:
+        words = text.lower().split()
+        for item_id, item in enumerate(items):
+            asked = (item or "").lower().split()
+            n = min(5, len(asked))
+            parts = {tuple(asked[i : i + n]) for i in range(len(asked) - n + 1)} if n else set()
+            held = parts & {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
+            if parts and len(held) >= 0.8 * len(parts):
+                want.append((doc_id, item_id, len(parts), len(held)))
+    assert sorted(tuple(r)[:4] for r in found.collect()) == sorted(want)
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, odd_docs, docs):
     drawn = random.Random(5)
     rows = [(i, "t" * drawn.randint(0, 500)) for i in range(3_000)] + [(10_000 + i, "copy " * 40) for i in range(900)]
@@ -227,6 +249,22 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, odd_docs, docs):
     assert assign_shards(odd_docs, 3).count() == 7 and assign_shards(docs.limit(0), 3).count() == 0
 
 
+def test_shards_have_even_bytes_tokens_and_rows(spark):
+    drawn = random.Random(6)
+    # Texts of very different lengths and of different bytes for each token.
+    texts = [("word " if i % 3 else "Ω7:") * int(drawn.paretovariate(1.1) * 9) for i in range(4_000)]
+    texts = [f"{i} {text[:4_000]}" for i, text in enumerate(texts)]
+    count = load_cached_tokenizer(default_tokenizer("word_bpe_49k.json")).ids
+    for copies in (0, 2_000):  # up to a half of all rows have the same text
+        rows = list(enumerate(["copy " * 20] * copies + texts[copies:]))
+        found = assign_shards(spark.createDataFrame(rows, "doc_id long, text string").repartition(7), 10).toPandas()
+        found["tokens"] = found["doc_id"].map(lambda i: len(count([rows[i][1]])[0]))
+        sums = found.assign(rows=1).groupby("shard")[["size", "tokens", "rows"]].sum()
+        spread = (sums.max() - sums.min()) / sums.mean()
+        assert spread["size"] < 0.01, sums
+        assert copies or (spread < 0.05).all(), sums
+
+
 def test_vectors_fill_all_dimensions():
     sizes = np.random.default_rng(0).integers(1, 100, (2_000, 3)).astype(float)
     shards = pack_vectors(sizes, 10)

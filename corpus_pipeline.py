@@ -56,9 +56,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold an item of ``benchmark``."""
+    """Drop documents that hold an item of ``benchmark``.
+
+    Items of fewer than five words don't count, as clean documents have such phrases by chance.
+    """
     _bound_batches(spark)
-    return _without(docs, find_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")))
+    items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    n_words = F.size(F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)")))
+    return _without(docs, find_items(docs, items.where(n_words >= 5)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertally.functions.buckets import time_bucket
 from ordertally.functions.decoding import decode_json_orders
 from ordertally.schemas import OK
 
@@ -33,6 +34,16 @@ def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
     return decoded.distinct()
 
 
+def countable_records(records: DataFrame, grain: str = "minute") -> DataFrame:
+    """Key, ``order_id, order_<grain>, cnt`` of every record that decodes, one row each.
+
+    This is what totals need, so that no more travels to remove the copies.
+    """
+    decoded = decode_json_orders(records.select(*RECORD_KEY, "value")).where("error is null")
+    bucket = time_bucket("order_time", grain).alias(f"order_{grain}")
+    return decoded.select(*RECORD_KEY, "order_id", bucket, "cnt").distinct()
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """Records that fail decoding, unchanged, with the reason in ``error``.
 

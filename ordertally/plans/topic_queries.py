@@ -18,7 +18,7 @@ from ordertally.operators.feed_quality import copy_report, delay_profile, late_m
 from ordertally.operators.message_shape import message_shapes
 from ordertally.operators.offsets import missing_ranges
 from ordertally.operators.order_details import delivery_faults, with_status
-from ordertally.operators.records import RECORD_KEY, decode_records, outcome_counts, rejected_records
+from ordertally.operators.records import countable_records, decode_records, outcome_counts, rejected_records
 from ordertally.operators.totals import bucket_totals, minute_totals
 from ordertally.plans.jobs import publish_orders
 from ordertally.plans.tables import read_table
@@ -56,8 +56,7 @@ def validate_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _bucket_totals(spark: SparkSession, tables_dir: str, grain: str) -> DataFrame:
-    decoded = decode_records(_records(spark, tables_dir))
-    return bucket_totals(decoded.select("order_id", "order_time", "order_minute", "cnt", "error"), grain)
+    return bucket_totals(countable_records(_records(spark, tables_dir), grain), grain)
 
 
 def order_minute_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,11 +110,10 @@ def province_minute_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     one row a minute. Events of orders without a province, or not in the table,
     count under null.
     """
-    decoded = decode_records(_records(spark, tables_dir)).select("order_id", "order_minute", "cnt", "error")
     versions = read_table(spark, tables_dir, "order_info")
     latest = F.max(F.struct("updated_at", "province"))["province"].alias("province")
     orders = versions.groupBy(F.col("order_id").cast("string").alias("order_id")).agg(latest)
-    joined = minute_totals(decoded).join(orders, "order_id", "left")
+    joined = minute_totals(countable_records(_records(spark, tables_dir))).join(orders, "order_id", "left")
     return joined.groupBy("province", "order_minute").agg(F.sum("total").alias("total"))
 
 
@@ -144,8 +142,7 @@ def order_status_at_event(spark: SparkSession, tables_dir: str, out: str | None
     The detail table is written to ``out`` (a new folder under the checkpoint
     folder when not given) and returned as read back.
     """
-    events = decode_records(_records(spark, tables_dir)).where("error is null")
-    events = events.select(*RECORD_KEY, "order_id", "order_minute", "cnt")
+    events = countable_records(_records(spark, tables_dir))
     folder = out or new_work_dir(spark, "order-details")
     with_status(events, read_table(spark, tables_dir, "order_info")).write.parquet(folder)
     return spark.read.parquet(folder)

@@ -33,7 +33,7 @@ def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
     numbered = with_sequence_number(rows, ["dialogue", "said_turn", "row"], "at")
     starts = numbered.groupBy("dialogue").agg(F.min("at").alias("start"))
     part = F.floor((F.col("at") - F.col("start")) / part_turns).cast("long")
-    return numbered.join(F.broadcast(starts), "dialogue").withColumn("part", part)
+    return numbered.join(starts, "dialogue").withColumn("part", part)
 
 
 def _gathered() -> Column:
@@ -58,7 +58,7 @@ def _long_views(rows: DataFrame, long: DataFrame, part_turns: int) -> DataFrame:
     whole = numbered.select(columns).unionByName(heads.select(columns)).groupBy("dialogue", "part").agg(_gathered())
     views = whole.join(speakers.join(parts, "dialogue"), ["dialogue", "part"])
     ids = long.select("dialogue", F.col("long_id").alias("conv_id"))
-    return views.join(F.broadcast(ids), "dialogue").select("conv_id", "part", "speaker", "turns")
+    return views.join(ids, "dialogue").select("conv_id", "part", "speaker", "turns")
 
 
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
@@ -86,17 +86,16 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     text = F.replace(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit("<|"), F.lit("< |"))
     turn = F.struct(F.col("turn").cast("long").alias("turn"), _speaker(F.col("role").cast("string")).alias("name"), text.alias("said"))
     rows = turns.select("conv_id", turn.alias("said_turn"))
-    # One row for every part_turns rows at most, so it can be sent to all tasks.
     long = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.count("*").alias("n")).where(F.col("n") > part_turns)
     long = written(long.withColumn("dialogue", F.monotonically_increasing_id()), "long-dialogues")
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
 
-    dialogues = rows.join(F.broadcast(long), is_long, "left_anti").groupBy("conv_id").agg(_gathered())
+    dialogues = rows.join(long, is_long, "left_anti").groupBy("conv_id").agg(_gathered())
     names = F.array_distinct(F.transform("turns", lambda t: t["name"]))
     speaker = F.explode(F.filter(names, lambda name: name != SYSTEM)).alias("speaker")
     views = dialogues.select("conv_id", F.lit(0).cast("long").alias("part"), speaker, "turns")
     if not long.isEmpty():
-        views = views.unionByName(_long_views(rows.join(F.broadcast(long), is_long), long, part_turns))
+        views = views.unionByName(_long_views(rows.join(long, is_long), long, part_turns))
 
     def head(t: Column) -> Column:
         role = F.when(t["name"] == F.col("speaker"), F.lit("assistant")).when(t["name"] == SYSTEM, F.lit(SYSTEM))

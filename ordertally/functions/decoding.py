@@ -55,7 +55,7 @@ def _exact_id(value: Column, parsed: Column) -> Column:
     in a nested object, the last one with the parsed value is taken.
     """
     same = F.filter(F.regexp_extract_all(value, F.lit(_NUMERIC_ID)), lambda x: x.try_cast("double") == parsed.try_cast("double"))
-    is_decimal = parsed.rlike(_DECIMAL_TEXT) & ~parsed.rlike(_INT_TEXT)
+    is_decimal = (parsed.contains(".") | parsed.contains("E")) & parsed.rlike(_DECIMAL_TEXT)
     return F.when(is_decimal, F.coalesce(F.get(F.reverse(same), F.lit(0)), parsed)).otherwise(parsed)
 
 
@@ -90,7 +90,7 @@ def decode_json_orders(df: DataFrame, value: str = "value") -> DataFrame:
     order = F.get("_w_all", F.lit(0))
     is_text = F.schema_of_variant(order["time"]) == "STRING"
     fields = [
-        _exact_id(F.col(value), order["orderId"]),
+        order["orderId"],
         F.when(is_text, F.try_variant_get(order["time"], "$", "string")),
         order["count"],
         (F.size("_w_all") == 2) & order.isNotNull() & (F.get("_w_all", F.lit(1))["orderId"] == END_MARK),
@@ -103,7 +103,7 @@ def decode_json_orders(df: DataFrame, value: str = "value") -> DataFrame:
         .when(wtime.isNull() | (F.length(wtime) < 16), F.lit(BAD_TIME))
         .when(wcount.isNotNull() & _count_value(wcount).isNull(), F.lit(BAD_COUNT))
     )
-    return _finish(parsed, error, wid, wtime, wcount)
+    return _finish(parsed, error, _exact_id(F.col(value), wid), wtime, wcount)
 
 
 def decode_delimited_orders(df: DataFrame, line: str = "line") -> DataFrame:

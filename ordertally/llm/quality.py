@@ -12,15 +12,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordertally.llm.storage import written
 from ordertally.llm.words import STEP, mix, slices, span_hashes, text_bytes
 
 #: Hashed features; the last one is the constant.
 FEATURES = 1 << 18
 #: At most so many labelled documents are trained on, the first in the order of a hash of their ids.
 MAX_TRAINING_DOCUMENTS = 10_000
+#: And at most so many features of theirs, each counted once a document; 8 bytes each go to the task that trains.
+MAX_TRAINING_FEATURES = 30_000_000
 
 _KIND = np.full(256, 2, dtype=np.uint8)  # punctuation
 _KIND[[9, 10, 11, 12, 13, 32]] = 0
@@ -114,27 +117,69 @@ def score_texts(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     return out
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> np.ndarray:
+def _with_frequencies(texts: DataFrame) -> DataFrame:
+    """``doc_id, label, n, features, shares`` for each row of ``texts (doc_id, label, text)``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in slices(batch.column(2)):
+                first, found, shares = frequencies(batch.column(2)[start:stop])
+                rows = list(zip(first.tolist(), first[1:].tolist()))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0)[start:stop],
+                        batch.column(1)[start:stop],
+                        pa.array(np.diff(first).astype(np.int64)),
+                        pa.array([found[a:b].tobytes() for a, b in rows], pa.binary()),
+                        pa.array([shares[a:b].tobytes() for a, b in rows], pa.binary()),
+                    ],
+                    names=["doc_id", "label", "n", "features", "shares"],
+                )
+
+    return texts.select(F.col("doc_id").cast("long"), "label", "text").mapInArrow(
+        count, "doc_id long, label int, n long, features binary, shares binary"
+    )
+
+
+def train_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = MAX_TRAINING_DOCUMENTS,
+    max_features: int = MAX_TRAINING_FEATURES,
+) -> np.ndarray:
     """Train on ``docs (doc_id, text)`` with ``labels (doc_id, quality)``; returns the weights.
 
     Labels other than 0 and 1 and ids without a document are left out. The
     sample has at most ``max_documents`` ids, so it is sent to the scan of the
-    documents, and one task trains on its texts. Without labelled documents all
-    weights are 0.
+    documents. Their texts are counted where they are read, and one task trains
+    on the counts: those of at most ``max_documents`` rows which together have
+    at most ``max_features``. Without labelled documents all weights are 0.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     known = known.select(F.col("doc_id").alias("labelled_id"), F.col("quality").cast("int").alias("label"))
-    sample = known.orderBy(F.xxhash64("labelled_id"), "labelled_id", "label").limit(max_documents)
+    order = F.xxhash64("labelled_id"), "labelled_id", "label"
+    sample = known.orderBy(*order).limit(max_documents)
     texts = docs.select("doc_id", F.col("text").cast("string")).join(
         F.broadcast(sample), F.col("doc_id") == F.col("labelled_id")
     )
+    counted = _with_frequencies(texts).withColumn("row", F.monotonically_increasing_id())
+    counted = written(counted.withColumn("content", F.xxhash64("features", "shares")), "training-features")
+
+    # These rows are as few as the sample, whatever ids repeat.
+    order = F.xxhash64("doc_id"), "doc_id", "label", "content", "row"
+    rows = counted.select("doc_id", "label", "content", "row", "n").orderBy(*order).limit(max_documents)
+    so_far = F.sum("n").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    chosen = rows.select("row", so_far.alias("so_far")).where(F.col("so_far") <= max_features).select("row")
 
     def train(batch: pa.Table) -> pa.Table:
-        batch = batch.sort_by([("doc_id", "ascending"), ("text", "ascending"), ("label", "ascending")])
-        weights = train_ftrl(*frequencies(batch.column("text").combine_chunks()), batch.column("label").to_numpy())
+        batch = batch.sort_by([("doc_id", "ascending"), ("label", "ascending"), ("content", "ascending")])
+        first = np.concatenate([[0], np.cumsum(batch.column("n").to_numpy())])
+        found = np.frombuffer(b"".join(batch.column("features").to_pylist()), dtype=np.int32)
+        shares = np.frombuffer(b"".join(batch.column("shares").to_pylist()), dtype=np.float32)
+        weights = train_ftrl(first, found, shares, batch.column("label").to_numpy())
         return pa.table({"weights": pa.array([weights.astype("<f4").tobytes()])})
 
-    one = texts.select("doc_id", "text", "label", F.lit(1).alias("model")).groupBy("model")
+    one = counted.join(F.broadcast(chosen), "row").withColumn("model", F.lit(1)).groupBy("model")
     model = one.applyInArrow(train, "weights binary").collect()
     return np.frombuffer(model[0]["weights"], dtype="<f4") if model else np.zeros(FEATURES, dtype="<f4")
 

@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.llm.components import connected_components
+from ordertally.llm.running_sums import in_blocks, with_sum_before
 from ordertally.llm.storage import written
 from ordertally.llm.words import STEP, minhash_functions, mix, reordered, shingles, slices
 
@@ -25,8 +26,8 @@ BANDS, BAND_SAMPLES = 32, 6
 SKETCH_BITS = 1024
 #: Standard deviations of the estimate by which a pair may fall short before it is dropped unseen.
 DOUBT = 5.0
-#: Candidates are compared in blocks of at most so many documents.
-BLOCK_DOCUMENTS = 1_000
+#: Candidates are compared in blocks of at most so many documents and about so many bytes of text.
+BLOCK_DOCUMENTS, BLOCK_BYTES = 1_000, 16 << 20
 
 SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary"
 
@@ -156,7 +157,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     Equal sets are joined first, so that copies take part once. Each document is
     then compared with one other, the smallest id that it meets in a band, which
     already joins most of a large group. Only where documents that met are still
-    apart are all of them compared, in blocks of a fixed size, and of those that
+    apart are all of them compared, in blocks of bounded bytes, and of those that
     are joined already only with the others.
     """
     signed = written(sign_documents(docs, shingle), "signatures")
@@ -172,13 +173,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     meetings = written(meetings.distinct(), "meetings")
     wanted = written(meetings.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi")
-    texts = written(texts.join(first_rows.select("doc_id", "sketch"), "doc_id"), "candidate-texts")
+    # A document's share of a block: its bytes, and as much again as keeps the number of documents bounded.
+    share = (F.octet_length("text") + BLOCK_BYTES // BLOCK_DOCUMENTS).cast("long").alias("share")
+    texts = texts.join(first_rows.select("doc_id", "sketch"), "doc_id").select("doc_id", "text", "sketch", share)
+    texts = written(texts, "candidate-texts")
+    shares = texts.groupBy("doc_id").agg(F.sum("share").alias("share"))
 
-    found = connected_components(_compare(texts, _with_smallest(meetings), shingle, similarity))
+    found = connected_components(_compare(texts, shares, _with_smallest(meetings, shares), shingle, similarity))
     found = written(found, "joined")
     left = _still_apart(meetings, found)
     if not left.isEmpty():
-        links = _compare(texts, _in_blocks(left), shingle, similarity)
+        links = _compare(texts, shares, _with_others(left, shares), shingle, similarity)
         found = connected_components(links.unionByName(found.select(F.col("component").alias("a"), F.col("id").alias("b"))))
     found = found.select(F.col("id").alias("first_id"), "component")
     # Equal sets take the component of their first document, which may have joined a smaller one.
@@ -194,19 +199,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     )
 
 
-def _with_smallest(meetings: DataFrame) -> DataFrame:
+def _with_smallest(meetings: DataFrame, shares: DataFrame) -> DataFrame:
     """Members of comparisons between each document ``b`` and the smallest ``a`` that it met.
 
     Documents with the same partner are spread over blocks from 1 on; the
     partner is block 0 and meets each of them.
     """
-    smallest = meetings.groupBy("b").agg(F.min("a").alias("a"))
-    sizes = smallest.groupBy("a").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    block = (F.pmod(F.xxhash64("b"), F.col("blocks")) + 1).cast("int")
-    partners = sizes.select(
-        F.col("a").alias("doc_id"), "a", F.explode(F.sequence(F.lit(1), F.col("blocks"))).alias("y"), F.lit(0).alias("block")
-    )
-    others = smallest.join(sizes, "a").select(F.col("b").alias("doc_id"), "a", block.alias("y"), block.alias("block"))
+    smallest = meetings.groupBy("b").agg(F.min("a").alias("a")).join(shares.withColumnRenamed("doc_id", "b"), "b")
+    smallest = written(in_blocks(smallest, ["a"], "b", "share", BLOCK_BYTES), "smallest-met")
+    y = (F.col("block") + 1).alias("y")
+    others = smallest.select(F.col("b").alias("doc_id"), "a", y, y.alias("block"))
+    partners = smallest.select("a", y).distinct().select(F.col("a").alias("doc_id"), "a", "y", F.lit(0).alias("block"))
     members = partners.unionByName(others)
     return members.select("doc_id", F.col("a").alias("component"), F.lit(0).alias("x"), "y", "block", F.col("doc_id").alias("label"))
 
@@ -229,30 +232,30 @@ def _still_apart(meetings: DataFrame, found: DataFrame) -> DataFrame:
     return written(labelled(left, "id").select("id", "component", "label"), "still-apart")
 
 
-def _in_blocks(left: DataFrame) -> DataFrame:
+def _with_others(left: DataFrame, shares: DataFrame) -> DataFrame:
     """Members of comparisons within each component of ``left (id, component, label)``.
 
-    The documents of a component's most frequent label are joined already, so
-    their blocks meet only those of the others. A component of up to
-    ``BLOCK_DOCUMENTS`` is one block.
+    The documents of a component's largest label are joined already, so their
+    blocks meet only those of the others. A component that fits into one block
+    is not divided.
     """
-    sizes = left.groupBy("component", "label").agg(F.count("*").alias("n"))
-    sizes = sizes.groupBy("component").agg(
-        F.max_by("label", F.struct("n", "label")).alias("usual"), F.max("n").alias("n_usual"), F.sum("n").alias("n")
-    )
-    one = F.col("n") <= BLOCK_DOCUMENTS
-    sizes = sizes.select(
-        "component",
-        "usual",
-        F.when(one, 1).otherwise(F.ceil((F.col("n") - F.col("n_usual")) / BLOCK_DOCUMENTS)).cast("int").alias("others"),
-        F.when(one, 0).otherwise(F.ceil(F.col("n_usual") / BLOCK_DOCUMENTS)).cast("int").alias("usuals"),
+    left = left.join(shares.withColumnRenamed("doc_id", "id"), "id")
+    labels = left.groupBy("component", "label").agg(F.sum("share").alias("share"))
+    usual = labels.groupBy("component").agg(
+        F.max_by("label", F.struct("share", "label")).alias("usual"), F.sum("share").alias("whole")
     )
-    is_usual = (F.col("label") == F.col("usual")) & (F.col("usuals") > 0)
-    key = F.xxhash64("id")
-    block = F.when(is_usual, F.col("others") + F.pmod(key, F.col("usuals"))).otherwise(F.pmod(key, F.col("others")))
-    last = F.when(is_usual, F.col("others")).otherwise(F.col("others") + F.col("usuals")) - 1
-    members = left.join(sizes, "component").select(
-        F.col("id").alias("doc_id"), "component", "label", block.cast("int").alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other")
+    is_usual = ((F.col("label") == F.col("usual")) & (F.col("whole") > BLOCK_BYTES)).alias("is_usual")
+    rows = left.join(usual, "component").select("id", "component", "label", "share", is_usual)
+    rows = written(in_blocks(rows, ["component", "is_usual"], "id", "share", BLOCK_BYTES), "blocks")
+
+    def blocks(which: Column) -> Column:
+        return F.coalesce(F.max(F.when(which, F.col("block") + 1)), F.lit(0))
+
+    sizes = rows.groupBy("component").agg(blocks(~F.col("is_usual")).alias("others"), blocks(F.col("is_usual")).alias("usuals"))
+    block = F.col("block") + F.when(F.col("is_usual"), F.col("others")).otherwise(0)
+    last = F.when(F.col("is_usual"), F.col("others")).otherwise(F.col("others") + F.col("usuals")) - 1
+    members = rows.join(sizes, "component").select(
+        F.col("id").alias("doc_id"), "component", "label", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other")
     )
     # Block i is in the pairs (i, j) and (j, i).
     return members.select(
@@ -260,17 +263,27 @@ def _in_blocks(left: DataFrame) -> DataFrame:
     )
 
 
-def _compare(texts: DataFrame, members: DataFrame, shingle: int, similarity: float) -> DataFrame:
+def _in_tasks(members: DataFrame, shares: DataFrame) -> DataFrame:
+    """Add ``task`` to the members of comparisons; small comparisons share one.
+
+    A comparison has up to two blocks, and a task less than one block before its
+    last comparison, so that it gets no more than three blocks and their last rows.
+    """
+    pair = ["component", "x", "y"]
+    pairs = members.join(shares, "doc_id").groupBy(*pair).agg(F.sum("share").alias("share"))
+    task = F.floor(F.col("before") / BLOCK_BYTES).alias("task")
+    return members.join(with_sum_before(pairs, pair, "share", "before").select(*pair, task), pair)
+
+
+def _compare(texts: DataFrame, shares: DataFrame, members: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """Links ``a, b`` among ``members (doc_id, component, x, y, block, label)``.
 
     Of each component, blocks x and y are compared, or block x with itself.
-    ``texts (doc_id, text, sketch)`` has all members.
+    ``texts (doc_id, text, sketch)`` has all members, and ``shares (doc_id,
+    share)`` what each takes of a block.
     """
-    members = written(members, "members")
-    gathered = texts.join(members, "doc_id")
-    tasks = max(1, members.count() // BLOCK_DOCUMENTS)
-    # Small components share a group; the pairs of blocks of a large one are apart.
-    task = F.pmod(F.xxhash64("component", "x", "y"), F.lit(tasks)).cast("int")
+    members = written(_in_tasks(written(members, "members"), shares), "tasks")
+    gathered = texts.drop("share").join(members, "doc_id")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([(c, "ascending") for c in ("component", "x", "y", "block", "doc_id")]).combine_chunks()
@@ -294,7 +307,7 @@ def _compare(texts: DataFrame, members: DataFrame, shingle: int, similarity: flo
         a, b = zip(*links, strict=True) if links else ([], [])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return gathered.withColumn("task", task).groupBy("task").applyInArrow(compare, "a long, b long")
+    return gathered.groupBy("task").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

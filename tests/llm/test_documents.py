@@ -181,6 +181,7 @@ def test_a_phrase_in_very_many_texts_is_not_one_group(spark, monkeypatch):
 def test_near_duplicates_in_several_blocks(spark, monkeypatch):
     """Made-up copies of one text drift apart, so that some meet without a link and others join over a third."""
     monkeypatch.setattr(near_duplicates_module, "BLOCK_DOCUMENTS", 7)
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_BYTES", 7_000)
     drawn = random.Random(3)
     base = [f"b{i}" for i in range(100)]
     made = []
@@ -287,3 +288,16 @@ def test_quality_is_learned_on_some_and_holds_for_others(spark):
     held_out = [r for r in scored if r.doc_id is not None and r.doc_id >= 300]
     assert sum((r.score >= 0.5) == (r.doc_id % 3 > 0) for r in held_out) >= 0.98 * len(held_out)
     assert score_quality(docs, train_quality(docs, labels.limit(0)), "score").first().score == 0.5
+
+
+def test_quality_is_trained_on_as_many_features_as_are_asked_for(spark):
+    """Made-up texts: some rows repeat very often, and one text is longer than all others together."""
+    rows = [(i % 40, "good words here" if i % 2 else "bad ones there") for i in range(400)] + [(41, "bad " * 300_000), (42, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(43)], "doc_id long, quality int")
+    for most in (20, 200, 10_000):
+        weights = train_quality(docs, labels, max_documents=100, max_features=most)
+        assert 0 < (weights != 0).sum() <= most
+        scores = {r.text: r.quality_score for r in score_quality(docs.where("doc_id < 2"), weights).distinct().collect() if r.text}
+        assert scores["good words here"] > scores["bad ones there"]
+    assert not train_quality(docs, labels.limit(0)).any()

@@ -206,8 +206,9 @@ def _with_smallest(meetings: DataFrame, shares: DataFrame) -> DataFrame:
     partner is block 0 and meets each of them.
     """
     smallest = meetings.groupBy("b").agg(F.min("a").alias("a")).join(shares.withColumnRenamed("doc_id", "b"), "b")
-    smallest = written(in_blocks(smallest, ["a"], "b", "share", BLOCK_BYTES), "smallest-met")
-    y = (F.col("block") + 1).alias("y")
+    # Blocks are counted through all partners, so that nothing has to be gathered by partner.
+    smallest = written(with_sum_before(smallest, ["a", "b"], "share", "before"), "smallest-met")
+    y = (F.floor(F.col("before") / BLOCK_BYTES) + 1).cast("int").alias("y")
     others = smallest.select(F.col("b").alias("doc_id"), "a", y, y.alias("block"))
     partners = smallest.select("a", y).distinct().select(F.col("a").alias("doc_id"), "a", "y", F.lit(0).alias("block"))
     members = partners.unionByName(others)

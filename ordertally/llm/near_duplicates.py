@@ -147,7 +147,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     document's set has its distinct sequences of ``shingle`` words, A-Z in lower
     case, or its whole text if it has fewer words. Documents are linked if the
     Jaccard similarity of their sets is at least ``similarity`` (in whole
-    hundredths). ``component_id`` is the smallest id that links lead to, and the
+    hundredths); a pair at exactly 0.8 is missed about once in 16,000 times, more
+    similar ones far more rarely. ``component_id`` is the smallest id that links lead to, and the
     document with that id is ``kept``.
 
     Null and empty texts, and rows without a ``doc_id``, are linked with

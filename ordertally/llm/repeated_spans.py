@@ -1,23 +1,30 @@
 """Removal of word sequences that repeat across documents.
 
-Every window of so many words is an edge of a de Bruijn graph of the corpus. A
-window is filed under its anchor, the shorter word sequence in it with the
-smallest hash: equal windows have equal anchors, and neighbouring windows mostly
-share theirs, so a stretch of windows travels as one row. Where an anchor
-occurs more than once, its windows are compared, and those that also start
-earlier are compacted into paths again: first within an anchor, then along the
-document. Where very many stretches share an anchor, their windows are compared
-one by one in a join instead. The paths' coordinates are joined to the texts, where the words that
-they cover are cut out.
+Every window of so many words is an edge of a de Bruijn graph of the corpus; its
+nodes are the word sequences that neighbouring windows share. An edge is known by
+its source, the place where it starts first.
+
+1. Edges are dealt by their anchor, the shorter word sequence in them with the
+   smallest hash. Equal windows have equal anchors, and neighbours mostly share
+   theirs, so a stretch of windows travels as one row. Where an anchor occurs more
+   than once, its windows are compared, and each repeated one gets its source. Where
+   very many stretches share an anchor, a join compares their windows one by one.
+2. A path goes on through a node as long as the next edge also follows at the
+   source. At a node where the graph branches, or where a text begins or ends,
+   the source changes and the path ends. Paths are compacted first within an
+   anchor, then across anchors.
+3. The paths are joined to the texts at their sources, which are read again there.
+   Only words that stand at both places are cut out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertally.llm.storage import free_name, written
@@ -34,13 +41,17 @@ GROUP_BYTES = 12_000_000
 CROWD, COUNTED = 50_000, 16
 #: The place of a window is its first word's number and, for rows with the same id, some bits of its text's hash.
 TEXT_BITS = 12
-#: Documents without an id come after all others.
-NO_ID = (1 << 63) - 1
-
-STRETCHES = "anchor long, doc long, place long, shape int, hashes binary"
+#: Documents without an id come after all others, by so many bits of their text's hash.
+NO_ID, NO_ID_BITS = (1 << 63) - 1, 40
+#: A path ends where its source comes to a multiple of this. So a text is asked for a number of
+#: different paths that its own length bounds, however many documents repeat parts of it.
+PATH_WINDOWS = 256
+
+#: The source is that of stretches without hashes, which are known to start earlier there.
+STRETCHES = "anchor long, doc long, place long, shape int, hashes binary, source_doc long, source_place long"
 #: ``shape`` is the anchor's distance from the first window's start, times this, and the number of windows.
 SHAPE = 256
-PATHS = "doc long, place long, windows int"
+PATHS = "doc long, place long, windows int, source_doc long, source_place long"
 
 
 def _sliding_minimum(values: np.ndarray, n: int) -> np.ndarray:
@@ -57,7 +68,7 @@ def stretches(docs: pa.Array, texts: pa.Array, text_hashes: np.ndarray, window:
     """Rows of neighbouring windows with the same anchor, for a slice of documents.
 
     Rows that repeat within the slice are settled here: all but the first come
-    back without hashes, as windows that are known to start earlier elsewhere.
+    back without hashes, with the place where they start earlier.
     """
     words = split_words(texts)
     counts = words.counts
@@ -87,6 +98,8 @@ def stretches(docs: pa.Array, texts: pa.Array, text_hashes: np.ndarray, window:
     earliest = order[np.maximum.accumulate(np.where(np.concatenate([[True], ~same]), np.arange(len(order)), 0))]
     settled = np.zeros(len(order), dtype=bool)
     settled[order] = (doc[order] != doc[earliest]) | (place[order] != place[earliest])
+    source = np.empty(len(order), dtype=np.int64)
+    source[order] = earliest
 
     taken = np.repeat(~settled, ends - first)
     data = np.ascontiguousarray(own[taken].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
@@ -102,13 +115,15 @@ def stretches(docs: pa.Array, texts: pa.Array, text_hashes: np.ndarray, window:
             pa.array(place),
             pa.array((before * SHAPE + ends - first).astype(np.int32)),
             packed,
+            pa.array(np.where(settled, doc[source], 0)),
+            pa.array(np.where(settled, place[source], 0)),
         ],
         names=[field.split(" ")[0] for field in STRETCHES.split(", ")],
     )
 
 
 def match_stretches(table: pa.Table) -> pa.Table:
-    """Of all windows with the same anchors, the paths of those that also start earlier."""
+    """Of all windows with the same anchors, the paths of those that also start earlier, and where."""
     table = table.combine_chunks()
     anchor, doc, place, shape = (table.column(i).to_numpy() for i in range(4))
     before, windows = np.divmod(shape, SHAPE)
@@ -117,7 +132,8 @@ def match_stretches(table: pa.Table) -> pa.Table:
     settled = sizes == 0
     _, number, times = np.unique(anchor, return_inverse=True, return_counts=True)
     shared = np.flatnonzero((times[number] > 1) & ~settled)
-    paths = [(doc[settled], place[settled], windows[settled])]
+    known = [table.column(i).to_numpy()[settled] for i in (5, 6)]
+    paths = [(doc[settled], place[settled], windows[settled], *known)]
     if len(shared):
         some = packed.take(pa.array(shared))
         data = np.frombuffer(some.buffers()[2], dtype=np.uint8)[: int(sizes[shared].sum())].reshape(-1, HASH_BYTES)
@@ -134,13 +150,18 @@ def match_stretches(table: pa.Table) -> pa.Table:
         earliest = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
         repeated = np.zeros(len(row), dtype=bool)
         repeated[order] = (doc[row[order]] != doc[row[earliest]]) | (starts[order] != starts[earliest])
-        # Neighbouring windows of a row make one path.
-        edge = np.concatenate([[True], row[1:] != row[:-1]])
+        source_doc, source_place = np.empty(len(row), dtype=np.int64), np.empty(len(row), dtype=np.int64)
+        source_doc[order], source_place[order] = doc[row[earliest]], starts[earliest]
+        # Neighbouring windows of a row make one path while their sources are neighbours too.
+        goes_on = (source_doc[1:] == source_doc[:-1]) & (source_place[1:] == source_place[:-1] + (1 << TEXT_BITS))
+        edge = np.concatenate([[True], (row[1:] != row[:-1]) | ~goes_on])
         begins = np.flatnonzero(repeated & (edge | ~np.concatenate([[False], repeated[:-1]])))
         ends = np.flatnonzero(repeated & (np.append(edge[1:], True) | ~np.append(repeated[1:], False))) + 1
-        paths.append((doc[row[begins]], starts[begins], (ends - begins).astype(np.int32)))
+        found = doc[row[begins]], starts[begins], (ends - begins).astype(np.int32)
+        paths.append((*found, source_doc[begins], source_place[begins]))
     columns = [np.concatenate(c) for c in zip(*paths, strict=True)]
-    return pa.table({"doc": columns[0], "place": columns[1], "windows": columns[2].astype(np.int32)})
+    columns[2] = columns[2].astype(np.int32)
+    return pa.table(columns, names=[field.split(" ")[0] for field in PATHS.split(", ")])
 
 
 def match_windows(crowded: DataFrame) -> DataFrame:
@@ -154,7 +175,75 @@ def match_windows(crowded: DataFrame) -> DataFrame:
     )
     same = ["anchor", "before", "own"]
     first = windows.groupBy(same).agg(F.min("start").alias("first"), F.max("start").alias("last")).where("first < last")
-    return windows.join(first, same).where("start > first").select("start.*", F.lit(1).alias("windows"))
+    source = F.col("first.doc").alias("source_doc"), F.col("first.place").alias("source_place")
+    return windows.join(first, same).where("start > first").select("start.*", F.lit(1).alias("windows"), *source)
+
+
+def compact_paths(paths: DataFrame) -> DataFrame:
+    """Join paths that meet at a node, in the document and at their source.
+
+    Returns ``doc, text_hash, start, windows, source_doc, source_hash, source_start``.
+    """
+    along = Window.partitionBy("doc", "text_hash").orderBy("start", "source_doc", "source_place", "windows")
+    columns = ["start", "windows", "source_doc", "source_place"]
+    before = F.lag(F.struct(columns)).over(along)
+    step = 1 << TEXT_BITS
+    block = F.floor(F.col("source_place") / (step * PATH_WINDOWS))
+    meets = (
+        (F.col("before.source_doc") == F.col("source_doc"))
+        & (F.col("before.start") + F.col("before.windows") == F.col("start"))
+        & (F.col("before.source_place") + F.col("before.windows").cast("long") * step == F.col("source_place"))
+        & (F.floor(F.col("before.source_place") / (step * PATH_WINDOWS)) == block)
+    )
+    again = F.col("before") == F.struct(columns)  # of a repeated row
+    split = paths.withColumn("text_hash", F.col("place").bitwiseAND(step - 1))
+    split = split.withColumn("start", F.shiftright("place", TEXT_BITS)).withColumn("before", before)
+    split = split.withColumn("begins", F.when(meets | again, 0).otherwise(1))
+    numbered = split.withColumn("path", F.sum("begins").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    start, source = F.min("start"), F.min("source_place")
+    return numbered.groupBy("doc", "text_hash", "path").agg(
+        start.alias("start"),
+        (F.max(F.col("start") + F.col("windows")) - start).cast("int").alias("windows"),
+        F.min("source_doc").alias("source_doc"),
+        source.bitwiseAND(step - 1).alias("source_hash"),
+        F.shiftright(source, TEXT_BITS).alias("source_start"),
+    ).drop("path")
+
+
+def span_digests(text: bytes, starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int]]) -> list[bytes | None]:
+    """A digest of the words from each first to each last one, whatever the white space; None beyond the text."""
+    return [
+        blake2b(b" ".join(text[starts[first] : ends[last]].split()), digest_size=16).digest() if last < len(starts) else None
+        for first, last in spans
+    ]
+
+
+def read_sources(rows: DataFrame, paths: DataFrame, window: int) -> DataFrame:
+    """``source_doc, source_hash, source_start, windows, digest`` of the words at the sources of ``paths``."""
+    place = ["source_doc", "source_hash"]
+    asked = paths.groupBy(place).agg(F.collect_set(F.struct("source_start", "windows")).alias("asked"))
+    here = (F.col("doc") == F.col("source_doc")) & (F.col("text_hash") == F.col("source_hash"))
+    texts = rows.join(asked, here).select(*place, "text", F.col("asked.source_start"), F.col("asked.windows"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(batch.column(2)):
+                part = batch.slice(a, b - a)
+                words = split_words(part.column(2))
+                begin = np.cumsum(words.row_bytes) - words.row_bytes
+                for i in range(b - a):
+                    own = slice(words.first[i], words.first[i + 1])
+                    starts, windows = part.column(3)[i].values, part.column(4)[i].values
+                    first = starts.to_numpy()
+                    spans = zip(first.tolist(), (first + windows.to_numpy() + window - 2).tolist(), strict=True)
+                    text = part.column(2)[i].as_py().encode()
+                    digests = span_digests(text, words.starts[own] - begin[i], words.ends[own] - begin[i], list(spans))
+                    keys = [pa.repeat(part.column(k)[i], len(starts)) for k in (0, 1)]
+                    columns = [*keys, starts, windows, pa.array(digests, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, names=[*place, "source_start", "windows", "digest"])
+
+    schema = "source_doc long, source_hash long, source_start long, windows int, digest binary"
+    return texts.mapInArrow(read, schema).where("digest is not null").distinct()
 
 
 def cut_words(text: bytes, starts: np.ndarray, ends: np.ndarray, removed: np.ndarray) -> bytes:
@@ -180,16 +269,17 @@ def remove_repeated_spans(
     the first occurrence always stays.
 
     A null text stays null and has no words; texts of fewer words than a window
-    stay as they are. Documents without a ``doc_id`` come last. Rows with the
-    same ``doc_id`` are ordered by place first, and exact repeats of a row are
-    treated alike.
+    stay as they are. Documents without a ``doc_id`` come last, in an order that
+    their texts set. Rows with the same ``doc_id`` are ordered by place first, and
+    exact repeats of a row are treated alike.
     """
     if window > SHAPE // 2:
         raise ValueError(f"a window has at most {SHAPE // 2} words")
     docs = docs.drop(*counts)
     text = F.col("text").cast("string")
     text_hash = F.pmod(F.xxhash64(text), F.lit(1 << TEXT_BITS)).cast("long")
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    by_text = F.shiftrightunsigned(F.xxhash64(text), 64 - NO_ID_BITS)
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID) - by_text)
     rows = docs.select(doc.alias("doc"), text.alias("text"), text_hash.alias("text_hash")).where("text is not null")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,14 +309,19 @@ def remove_repeated_spans(
         filed = filed.join(F.broadcast(crowds), in_crowd, "left_anti")
     filed = filed.withColumn("grp", F.pmod("anchor", F.lit(groups)).cast("int"))
     found = filed.groupBy("grp").applyInArrow(match_stretches, PATHS)
-    paths = written(found.unionByName(match_windows(crowded)) if crowded else found, "repeated-paths")
+    found = found.unionByName(match_windows(crowded)) if crowded else found
+    paths = written(compact_paths(found), "repeated-paths")
+    source = ["source_doc", "source_hash", "source_start", "windows"]
     names = [free_name(docs, name) for name in ("path_doc", "path_text", "paths")]
-    by_document = paths.groupBy(
-        F.col("doc").alias(names[0]), F.col("place").bitwiseAND((1 << TEXT_BITS) - 1).alias(names[1])
-    ).agg(F.collect_list(F.struct(F.shiftright("place", TEXT_BITS).alias("start"), "windows")).alias(names[2]))
+    by_document = (
+        paths.join(read_sources(rows, paths, window), source)
+        .groupBy(F.col("doc").alias(names[0]), F.col("text_hash").alias(names[1]))
+        .agg(F.collect_list(F.struct("start", "windows", "digest")).alias(names[2]))
+    )
 
-    joined = docs.join(by_document, (doc == F.col(names[0])) & (text_hash == F.col(names[1])), "left")
-    joined = joined.select(*docs.columns, F.col(f"{names[2]}.start"), F.col(f"{names[2]}.windows"))
+    same_text = text.isNotNull() & (doc == F.col(names[0])) & (text_hash == F.col(names[1]))
+    joined = docs.join(by_document, same_text, "left")
+    joined = joined.select(*docs.columns, *(F.col(f"{names[2]}.{name}") for name in ("start", "windows", "digest")))
     schema = docs.select("*", *(F.lit(0).cast("long").alias(name) for name in counts)).schema
     at = [c.lower() for c in docs.columns].index("text")
 
@@ -239,18 +334,19 @@ def remove_repeated_spans(
                 removed = np.zeros(b - a, dtype=np.int64)
                 begin = np.cumsum(words.row_bytes) - words.row_bytes
                 changed: dict[int, str] = {}
-                for i in np.flatnonzero(part.column(-2).is_valid().to_numpy(zero_copy_only=False)).tolist():
+                for i in np.flatnonzero(part.column(-1).is_valid().to_numpy(zero_copy_only=False)).tolist():
                     first, last = words.first[i], words.first[i + 1]
-                    change = np.zeros(last - first + 1, dtype=np.int64)
-                    starts = np.array(part.column(-2)[i].as_py())
-                    np.add.at(change, starts, 1)
-                    np.add.at(change, starts + np.array(part.column(-1)[i].as_py()) + window - 1, -1)
-                    gone = np.cumsum(change[:-1]) > 0
-                    removed[i] = gone.sum()
                     own = texts[i].as_py().encode()
-                    spans = words.starts[first:last] - begin[i], words.ends[first:last] - begin[i]
-                    changed[i] = cut_words(own, *spans, gone).decode()
-                columns = part.columns[:-2]
+                    places = words.starts[first:last] - begin[i], words.ends[first:last] - begin[i]
+                    starts, windows, digests = (part.column(k)[i].as_py() for k in (-3, -2, -1))
+                    spans = [(start, start + n + window - 2) for start, n in zip(starts, windows, strict=True)]
+                    gone = np.zeros(last - first, dtype=bool)
+                    for span, here, there in zip(spans, span_digests(own, *places, spans), digests, strict=True):
+                        if here == there:
+                            gone[span[0] : span[1] + 1] = True
+                    removed[i] = gone.sum()
+                    changed[i] = cut_words(own, *places, gone).decode()
+                columns = part.columns[:-3]
                 if changed:
                     columns[at] = pa.array([changed.get(i, t) for i, t in enumerate(texts.to_pylist())], texts.type)
                 columns += [pa.array(words.counts.astype(np.int64)), pa.array(removed)]

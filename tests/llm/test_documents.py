@@ -7,6 +7,8 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from tokenizers import Tokenizer
 
@@ -155,6 +157,36 @@ def test_repeated_windows_of_odd_rows(odd_docs, docs):
     assert remove_repeated_spans(docs.limit(0)).collect() == []
 
 
+def test_paths_end_where_the_graph_branches(spark):
+    bits = repeated_spans.TEXT_BITS
+    # Document 9 repeats windows 3 to 12 of document 1, and from there on those of document 2; one row comes twice.
+    paths = [(9, 0, 4, 1, 3), (9, 4, 6, 1, 7), (9, 4, 6, 1, 7), (9, 10, 5, 2, 40), (9, 20, 5, 2, 50), (8, 15, 1, 2, 45)]
+    rows = [(doc, start << bits | 5, n, source, at << bits | 6) for doc, start, n, source, at in paths]
+    found = repeated_spans.compact_paths(spark.createDataFrame(rows, repeated_spans.PATHS)).collect()
+    assert sorted(map(tuple, found)) == [
+        (8, 5, 15, 1, 2, 6, 45),
+        (9, 5, 0, 10, 1, 6, 3),
+        (9, 5, 10, 5, 2, 6, 40),
+        (9, 5, 20, 5, 2, 6, 50),
+    ]
+
+
+def test_words_stay_where_the_source_has_others(spark, monkeypatch):
+    """Made-up paths that say of every stretch that it repeats another one, as if all hashes were equal."""
+    match = repeated_spans.match_stretches
+
+    def match_too_much(table):
+        some = table.select(["doc", "place"]).append_column("windows", pa.array([1] * len(table), pa.int32()))
+        for name in ("doc", "place"):
+            some = some.append_column(f"source_{name}", pa.array(table.column(name).to_pylist()[::-1], pa.int64()))
+        return pa.concat_tables([match(table), some.filter(pc.greater(some["doc"], some["source_doc"]))])
+
+    monkeypatch.setattr(repeated_spans, "match_stretches", match_too_much)
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abc"] + [" ".join(f"b{i}" for i in range(10, 40))]
+    found = remove_repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {0: 0, 1: 0, 2: 0, 3: 30}
+
+
 def test_a_phrase_in_very_many_texts_is_not_one_group(spark, monkeypatch):
     """Made-up texts share five words, some of them also the words around."""
     monkeypatch.setattr(repeated_spans, "CROWD", 100, raising=False)

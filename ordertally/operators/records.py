@@ -34,6 +34,12 @@ def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
     return decoded.distinct()
 
 
+def event_minutes(records: DataFrame) -> DataFrame:
+    """Key, ``broker_time, order_minute`` of every record that decodes, one row each."""
+    decoded = decode_json_orders(records.select(*RECORD_KEY, "broker_time", "value")).where("error is null")
+    return decoded.select(*RECORD_KEY, "broker_time", "order_minute").distinct()
+
+
 def countable_records(records: DataFrame, grain: str = "minute") -> DataFrame:
     """Key, ``order_id, order_<grain>, cnt`` of every record that decodes, one row each.
 

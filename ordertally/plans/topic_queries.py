@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.functions.encoding import labelled_text
-from ordertally.operators.feed_quality import copy_report, delay_profile, late_minutes
+from ordertally.operators.feed_quality import copy_report, delay_profile, late_minutes, minute_counts
 from ordertally.operators.message_shape import message_shapes
 from ordertally.operators.offsets import missing_ranges
 from ordertally.operators.order_details import delivery_faults, with_status
-from ordertally.operators.records import countable_records, decode_records, outcome_counts, rejected_records
+from ordertally.operators.records import countable_records, decode_records, event_minutes, outcome_counts, rejected_records
 from ordertally.operators.totals import bucket_totals, minute_totals
 from ordertally.plans.jobs import publish_orders
 from ordertally.plans.tables import read_table
@@ -97,9 +97,12 @@ def event_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_event_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 10 seconds of the topic, the events that fell into a minute already closed, and how far back.
 
-    This sizes how far back running totals must reach.
+    This sizes how far back running totals must reach. The counts of each minute
+    are written first, so that the topic is decoded once.
     """
-    return late_minutes(decode_records(_records(spark, tables_dir), keep=["broker_time"]))
+    counts = new_work_dir(spark, "event-minutes")
+    minute_counts(event_minutes(_records(spark, tables_dir))).write.parquet(counts)
+    return late_minutes(spark.read.parquet(counts))
 
 
 def province_minute_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,3 +88,9 @@ def test_inspect_order_table(spark, small_tables):
     cut = sorted(r["order_id"] for r in full.select("order_id").collect())[:20]
     assert sorted(r["order_id"] for r in rows) == cut
     assert df.columns == full.columns + ["n_rows"]
+
+
+def test_late_event_minutes_decodes_the_topic_once(spark, small_tables):
+    # The counts are read several times, so they must not come from the messages each time.
+    read = topic_queries.late_event_minutes(spark, small_tables).inputFiles()
+    assert read and not any("order_messages" in path for path in read)

@@ -52,6 +52,8 @@ STRETCHES = "anchor long, doc long, place long, shape int, hashes binary, source
 #: ``shape`` is the anchor's distance from the first window's start, times this, and the number of windows.
 SHAPE = 256
 PATHS = "doc long, place long, windows int, source_doc long, source_place long"
+#: What a path repeats.
+SOURCE = ["source_doc", "source_hash", "source_start", "windows"]
 
 
 def _sliding_minimum(values: np.ndarray, n: int) -> np.ndarray:
@@ -210,6 +212,15 @@ def compact_paths(paths: DataFrame) -> DataFrame:
     ).drop("path")
 
 
+def gather_loops(paths: DataFrame) -> DataFrame:
+    """One row, with all its ``starts``, for a path that a document takes again and again.
+
+    A text that says the same few words over and over goes round in a loop of the
+    graph, and each round ends a path.
+    """
+    return paths.groupBy("doc", "text_hash", *SOURCE).agg(F.collect_list("start").alias("starts"))
+
+
 def span_digests(text: bytes, starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int]]) -> list[bytes | None]:
     """A digest of the words from each first to each last one, whatever the white space; None beyond the text."""
     return [
@@ -310,18 +321,17 @@ def remove_repeated_spans(
     filed = filed.withColumn("grp", F.pmod("anchor", F.lit(groups)).cast("int"))
     found = filed.groupBy("grp").applyInArrow(match_stretches, PATHS)
     found = found.unionByName(match_windows(crowded)) if crowded else found
-    paths = written(compact_paths(found), "repeated-paths")
-    source = ["source_doc", "source_hash", "source_start", "windows"]
+    paths = written(gather_loops(compact_paths(found)), "repeated-paths")
     names = [free_name(docs, name) for name in ("path_doc", "path_text", "paths")]
     by_document = (
-        paths.join(read_sources(rows, paths, window), source)
+        paths.join(read_sources(rows, paths, window), SOURCE)
         .groupBy(F.col("doc").alias(names[0]), F.col("text_hash").alias(names[1]))
-        .agg(F.collect_list(F.struct("start", "windows", "digest")).alias(names[2]))
+        .agg(F.collect_list(F.struct("starts", "windows", "digest")).alias(names[2]))
     )
 
     same_text = text.isNotNull() & (doc == F.col(names[0])) & (text_hash == F.col(names[1]))
     joined = docs.join(by_document, same_text, "left")
-    joined = joined.select(*docs.columns, *(F.col(f"{names[2]}.{name}") for name in ("start", "windows", "digest")))
+    joined = joined.select(*docs.columns, *(F.col(f"{names[2]}.{name}") for name in ("starts", "windows", "digest")))
     schema = docs.select("*", *(F.lit(0).cast("long").alias(name) for name in counts)).schema
     at = [c.lower() for c in docs.columns].index("text")
 
@@ -339,11 +349,12 @@ def remove_repeated_spans(
                     own = texts[i].as_py().encode()
                     places = words.starts[first:last] - begin[i], words.ends[first:last] - begin[i]
                     starts, windows, digests = (part.column(k)[i].as_py() for k in (-3, -2, -1))
-                    spans = [(start, start + n + window - 2) for start, n in zip(starts, windows, strict=True)]
                     gone = np.zeros(last - first, dtype=bool)
-                    for span, here, there in zip(spans, span_digests(own, *places, spans), digests, strict=True):
-                        if here == there:
-                            gone[span[0] : span[1] + 1] = True
+                    for begins, n, there in zip(starts, windows, digests, strict=True):
+                        spans = [(start, start + n + window - 2) for start in begins]
+                        for span, here in zip(spans, span_digests(own, *places, spans), strict=True):
+                            if here == there:
+                                gone[span[0] : span[1] + 1] = True
                     removed[i] = gone.sum()
                     changed[i] = cut_words(own, *places, gone).decode()
                 columns = part.columns[:-3]

@@ -20,6 +20,7 @@ from ordertally.llm.near_duplicates import near_duplicates
 from ordertally.llm.packing import pack_documents, pack_lengths
 from ordertally.llm.quality import score_quality, train_quality
 from ordertally.llm.repeated_spans import remove_repeated_spans
+from ordertally.llm.storage import written
 from ordertally.llm.sharding import assign_shards, pack_vectors
 from ordertally.llm.token_counts import count_tokens
 from ordertally.llm.tokenizers import default_tokenizer
@@ -171,6 +172,31 @@ def test_paths_end_where_the_graph_branches(spark):
     ]
 
 
+def test_a_text_that_goes_round_in_a_loop_asks_its_source_once(spark, monkeypatch):
+    """Made-up texts that say two words over and over."""
+    rows = {}
+
+    def count_written(df, name):
+        out = written(df, name)
+        rows[name] = out.count()
+        return out
+
+    monkeypatch.setattr(repeated_spans, "written", count_written)
+    made = [f"{name}1 {name}2 {'round again ' * 200}{name}3" for name in "abc"]
+    found = remove_repeated_spans(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).collect()
+    assert rows["repeated-paths"] <= 15
+    expected, seen = {}, set()
+    for i, text in enumerate(made):
+        words = text.split()
+        gone = set()
+        for j in range(len(words) - 19):
+            window = tuple(words[j : j + 20])
+            gone |= set(range(j, j + 20)) if window in seen else set()
+            seen.add(window)
+        expected[i] = " ".join(w for j, w in enumerate(words) if j not in gone)
+    assert {r.doc_id: " ".join(r.text.split()) for r in found} == expected
+
+
 def test_words_stay_where_the_source_has_others(spark, monkeypatch):
     """Made-up paths that say of every stretch that it repeats another one, as if all hashes were equal."""
     match = repeated_spans.match_stretches
